@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.config import DEFAULT, Settings
-from tagloom.plans import identity, value
+from tagloom.plans import campaign, contact, identity, preorder, profile, spend, value
 from tagloom.sources.tables import Tables
 
 
@@ -44,3 +44,183 @@ def profile_value_class(spark: SparkSession, base: str, settings: Settings = DEF
 
 def workshop_visits(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
     return value.workshop_visits(_t(spark, base), settings)
+
+
+def campaign_events(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_events(_t(spark, base), settings)
+
+
+def campaign_latest(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_latest(_t(spark, base), settings)
+
+
+def campaign_top_type(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_top_type(_t(spark, base), settings)
+
+
+def campaign_count(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_count(_t(spark, base), settings)
+
+
+def contact_events(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_events(_t(spark, base), settings)
+
+
+def contact_need(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_need(_t(spark, base), settings)
+
+
+def contact_model(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_model(_t(spark, base), settings)
+
+
+def contact_case_topics(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_case_topics(_t(spark, base), settings)
+
+
+def contact_case_count(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_case_count(_t(spark, base), settings)
+
+
+def contact_city(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_city(_t(spark, base), settings)
+
+
+def contact_weekday(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_weekday(_t(spark, base), settings)
+
+
+def contact_channel(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_channel(_t(spark, base), settings)
+
+
+def contact_recency(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_recency(_t(spark, base), settings)
+
+
+def contact_weekend_habit(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return contact.contact_weekend_habit(_t(spark, base), settings)
+
+
+def profile_membership(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_membership(_t(spark, base), settings)
+
+
+def profile_demographics(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_demographics(_t(spark, base), settings)
+
+
+def profile_milestones(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_milestones(_t(spark, base), settings)
+
+
+def profile_location(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_location(_t(spark, base), settings)
+
+
+def profile_vehicle_flags(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_vehicle_flags(_t(spark, base), settings)
+
+
+def profile_fleet(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_fleet(_t(spark, base), settings)
+
+
+def profile_service_recency(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_service_recency(_t(spark, base), settings)
+
+
+def profile_usage(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_usage(_t(spark, base), settings)
+
+
+def profile_usage_recent(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_usage_recent(_t(spark, base), settings)
+
+
+def profile_repurchase_gap(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_repurchase_gap(_t(spark, base), settings)
+
+
+def profile_maturity(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_maturity(_t(spark, base), settings)
+
+
+def profile_test_drives(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return profile.profile_test_drives(_t(spark, base), settings)
+
+
+def preorder_net_units(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.net_units(_t(spark, base), settings)
+
+
+def preorder_totals(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.preorder_totals(_t(spark, base), settings)
+
+
+def preorder_status(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.preorder_status(_t(spark, base), settings)
+
+
+def preorder_engagement(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.engagement(_t(spark, base), settings)
+
+
+def preorder_activity_score(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.activity_score(_t(spark, base), settings)
+
+
+def preorder_heat(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.preorder_heat(_t(spark, base), settings)
+
+
+def preorder_heat_rank(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.preorder_heat_rank(_t(spark, base), settings)
+
+
+def spend_last_visit(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_last_visit(_t(spark, base), settings)
+
+
+def spend_transactions(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_transactions(_t(spark, base), settings)
+
+
+def spend_latest(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_latest(_t(spark, base), settings)
+
+
+def spend_brand_type(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_brand_type(_t(spark, base), settings)
+
+
+def spend_totals(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_totals(_t(spark, base), settings)
+
+
+def spend_power(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_power(_t(spark, base), settings)
+
+
+def spend_site(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_site(_t(spark, base), settings)
+
+
+def spend_payment(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_payment(_t(spark, base), settings)
+
+
+def spend_model(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_model(_t(spark, base), settings)
+
+
+def spend_colour(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_colour(_t(spark, base), settings)
+
+
+def spend_percentile(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_percentile(_t(spark, base), settings)
+
+
+def spend_band(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return spend.spend_band(_t(spark, base), settings)
