@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.config import DEFAULT, Settings
-from tagloom.plans import campaign, contact, identity, preorder, profile, spend, value
+from tagloom.plans import campaign, contact, identity, preorder, profile, runs, spend, value
+from tagloom.schemas import TAG_ROWS
+from tagloom.session import scratch_path
+from tagloom.sinks.tag_store import TagStore
 from tagloom.sources.tables import Tables
 
 
@@ -224,3 +227,36 @@ def spend_percentile(spark: SparkSession, base: str, settings: Settings = DEFAUL
 
 def spend_band(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
     return spend.spend_band(_t(spark, base), settings)
+
+
+def _family_run(spark: SparkSession, base: str, family: str, settings: Settings) -> DataFrame:
+    store = TagStore(spark, scratch_path(spark, "tag-store"))
+    runs.run_family(_t(spark, base), settings, family, store)
+    return store.read(TAG_ROWS)
+
+
+def profile_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Publishes the profile family to a new tag store and returns the stored rows."""
+    return _family_run(spark, base, "profile", settings)
+
+
+def spend_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Publishes the spend family to a new tag store and returns the stored rows."""
+    return _family_run(spark, base, "spend", settings)
+
+
+def contact_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Publishes the contact family to a new tag store and returns the stored rows."""
+    return _family_run(spark, base, "contact", settings)
+
+
+def campaign_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Publishes the campaign family to a new tag store and returns the stored rows."""
+    return _family_run(spark, base, "campaign", settings)
+
+
+def all_families_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs the four families into one new tag store and returns everything it holds."""
+    store = TagStore(spark, scratch_path(spark, "tag-store"))
+    runs.run_all_families(_t(spark, base), settings, store)
+    return store.read(TAG_ROWS)
