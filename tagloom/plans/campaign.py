@@ -23,7 +23,12 @@ OFFLINE = "offline"
 
 def participations(t: Tables, s: Settings, contacts: DataFrame | None = None) -> DataFrame:
     """Per participation: row_id, phone_key, campaign, type, event_date, age (0..history days)."""
-    c = t.crm_contacts if contacts is None else contacts
+    if contacts is None:
+        return t.derived(("participations", s.as_of), lambda: _participations(t.crm_contacts, s))
+    return _participations(contacts, s)
+
+
+def _participations(c: DataFrame, s: Settings) -> DataFrame:
     return (c.where(recent_timestamps("event_ts", s.as_of, s.history_days))
             .where((F.col("source") == "lead") & F.col("phone_key").isNotNull() & F.col("campaign").isNotNull())
             .select("row_id", "phone_key", "campaign", F.lit(OFFLINE).alias("type"),

@@ -77,8 +77,14 @@ def visits(days_: DataFrame) -> DataFrame:
 
 def plate_keys(t: Tables) -> DataFrame:
     """(plate, phone_key) of every vehicle with an owner key."""
-    return (t.vehicles.where(F.col("plate").isNotNull() & F.col("phone_key").isNotNull())
-            .select("plate", "phone_key").dropDuplicates(["plate"]))
+    return t.derived("plate_keys", lambda: t.vehicles.where(F.col("plate").isNotNull() & F.col("phone_key").isNotNull())
+                     .select("plate", "phone_key").dropDuplicates(["plate"]))
+
+
+def settled_visit_days(t: Tables, s: Settings, days: int | None = None) -> DataFrame:
+    """Visit-days of settled lines in the trailing window, shared by every job of one set of tables."""
+    days = s.history_days if days is None else days
+    return t.derived(("settled_visit_days", s.as_of, days), lambda: visit_days(recent_lines(t, s, True, days)))
 
 
 def key_year_totals(t: Tables, s: Settings, windows: tuple = (("365d", 365),)) -> DataFrame:
@@ -89,7 +95,7 @@ def key_year_totals(t: Tables, s: Settings, windows: tuple = (("365d", 365),)) -
     (phone_key, window, m, f) for keys with at least one fact.
     """
     longest = max(d for _, d in windows)
-    vd = visit_days(recent_lines(t, s, True, longest))
+    vd = settled_visit_days(t, s, longest)
     orders = valid_orders(t, s, longest)
     parts = []
     for label, days in windows:

@@ -15,14 +15,17 @@ from tagloom.sources.tables import Tables
 
 def person_keys(t: Tables) -> DataFrame:
     """One row per person: person_id, pii_token, phone_key, phone (null without a phones row)."""
-    phones = t.phones.select("pii_token", "phone_key", "phone")
-    return t.people.select("person_id", "pii_token").join(phones, "pii_token", "left") \
-        .select("person_id", "pii_token", "phone_key", "phone")
+    def build():
+        phones = t.phones.select("pii_token", "phone_key", "phone")
+        return (t.people.select("person_id", "pii_token").join(phones, "pii_token", "left")
+                .select("person_id", "pii_token", "phone_key", "phone"))
+    return t.derived("person_keys", build)
 
 
 def owners(t: Tables) -> DataFrame:
     """(phone_key, person_id) for every person with a non-null phone key."""
-    return person_keys(t).where(F.col("phone_key").isNotNull()).select("phone_key", "person_id")
+    return t.derived("owners", lambda: person_keys(t).where(F.col("phone_key").isNotNull())
+                     .select("phone_key", "person_id"))
 
 
 def phone_holders(t: Tables) -> DataFrame:
@@ -36,9 +39,11 @@ def identity_resolution(t: Tables) -> DataFrame:
     A person whose key matches k accounts gets k rows; with none (or a null
     key) one row with null member_id and uuid. Values are copied unchanged.
     """
-    accounts = t.web_accounts.where(F.col("phone_key").isNotNull()).select("phone_key", "member_id", "uuid")
-    return (person_keys(t).join(accounts, "phone_key", "left")
-            .select("person_id", "pii_token", "phone_key", "phone", "member_id", "uuid"))
+    def build():
+        accounts = t.web_accounts.where(F.col("phone_key").isNotNull()).select("phone_key", "member_id", "uuid")
+        return (person_keys(t).join(accounts, "phone_key", "left")
+                .select("person_id", "pii_token", "phone_key", "phone", "member_id", "uuid"))
+    return t.derived("identity", build)
 
 
 def person_accounts(t: Tables) -> DataFrame:

@@ -152,7 +152,7 @@ def profile_service_recency(t: Tables, s: Settings) -> DataFrame:
 
 def plate_daily_distance(t: Tables, s: Settings) -> DataFrame:
     """(plate, km_per_day): odometer range over date range across the plate's settled visits of the year."""
-    v = facts.visits(facts.visit_days(facts.recent_lines(t, s, True)))
+    v = facts.visits(facts.settled_visit_days(t, s))
     span = v.groupBy("plate").agg(
         F.min("odometer").alias("o0"), F.max("odometer").alias("o1"),
         F.min("event_date").alias("d0"), F.max("event_date").alias("d1"))
@@ -176,7 +176,7 @@ def profile_usage(t: Tables, s: Settings) -> DataFrame:
 def profile_usage_recent(t: Tables, s: Settings) -> DataFrame:
     """(plate, km_per_day): mean daily distance between consecutive visits among each plate's last three."""
     from pyspark.sql import Window
-    v = facts.visits(facts.visit_days(facts.recent_lines(t, s, True)))
+    v = facts.visits(facts.settled_visit_days(t, s))
     w = Window.partitionBy("plate").orderBy(F.col("event_date").desc(), F.col("first_row_id").asc())
     last3 = v.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3)
     w2 = Window.partitionBy("plate").orderBy(F.col("_rn").desc())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tagloom.config import Settings
 from tagloom.operators.joins import bounded_broadcast
 from tagloom.operators.reshape import clean, split_name, stamp
+from tagloom.operators.reuse import Reuse
 from tagloom.plans import campaign, contact, preorder, profile, spend
 from tagloom.plans.identity import person_accounts
 from tagloom.schemas import TAG_ROWS
@@ -72,8 +73,12 @@ def family_rows(t: Tables, s: Settings, family: str, run_ts: dt.datetime | None
 
 def run_family(t: Tables, s: Settings, family: str, store: TagStore,
                run_ts: dt.datetime | None = None) -> int:
-    """Computes one family and replaces its prefixes in ``store``; returns the committed version."""
-    return store.replace(family_rows(t, s, family, run_ts))
+    """Computes one family and replaces its prefixes in ``store``; returns the committed version.
+
+    Shared intermediates are persisted for the duration of the write only.
+    """
+    with Reuse() as reuse:
+        return store.replace(family_rows(t.scoped(reuse), s, family, run_ts))
 
 
 class FamilyRunError(RuntimeError):

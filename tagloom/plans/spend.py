@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.config import H90, H365, LATEST, Settings
+from tagloom.config import LATEST, Settings
 from tagloom.functions.columns import fixed, int_text, money_text, present, right_closed_band
 from tagloom.operators.distribution import average_rank_fraction, exact_quantiles
 from tagloom.operators.joins import attach_owners, lookup
+from tagloom.operators.reuse import NO_REUSE, Reuse
 from tagloom.operators.windows import horizon_labels, latest_per_key
 from tagloom.plans import facts
 from tagloom.plans.identity import owners
@@ -52,20 +53,21 @@ def last_visits(vd: DataFrame) -> DataFrame:
 
 def spend_last_visit(t: Tables, s: Settings) -> DataFrame:
     """(plate, last_date, amount) of each plate's latest settled visit in the trailing year."""
-    return last_visits(facts.visit_days(facts.recent_lines(t, s, True))).select(
+    return last_visits(facts.settled_visit_days(t, s)).select(
         "plate", "last_date", F.col("amount").cast("long").alias("amount"))
 
 
 class SpendFacts:
     """The shared inputs of every spend tag, built once per run."""
 
-    def __init__(self, t: Tables, s: Settings):
-        self.t, self.s = t, s
-        self.vehicles = owned_vehicles(t)
+    def __init__(self, t: Tables, s: Settings, reuse: Reuse = NO_REUSE):
+        self.t, self.s, self.reuse = t, s, reuse
+        self.vehicles = t.derived("owned_vehicles", lambda: owned_vehicles(t))
         self.orders = facts.valid_orders(t, s)
         self.lines = facts.recent_lines(t, s, True)
-        self.visit_days = facts.visit_days(self.lines)
+        self.visit_days = facts.settled_visit_days(t, s)
         self.last = last_visits(self.visit_days)
+        self._tx = self._latest = self._totals = self._amounts = None
 
     def sales_tx(self) -> DataFrame:
         return (self.orders.join(self.vehicles, "plate")
@@ -86,14 +88,21 @@ class SpendFacts:
                         F.lit(None).cast("string").alias("payment"), "exterior", "interior"))
 
     def tx(self, per_line: bool = False) -> DataFrame:
-        return self.sales_tx().unionByName(self.service_tx(per_line))
+        if per_line:
+            return self.sales_tx().unionByName(self.service_tx(True))
+        if self._tx is None:
+            self._tx = self.reuse(self.sales_tx().unionByName(self.service_tx(False)))
+        return self._tx
 
     def latest(self) -> DataFrame:
         """Each vehicle's latest transaction: latest date, a sale before a service, then lowest row_id."""
-        tx = self.tx()
-        rank = F.when(F.col("type") == NEW_CAR, F.lit(TYPE_RANK[NEW_CAR])).otherwise(F.lit(TYPE_RANK[SERVICE]))
-        payload = [c for c in tx.columns if c != "plate"]
-        return latest_per_key(tx, ["plate"], [F.col("age"), rank, F.col("row_id")], payload)
+        if self._latest is None:
+            tx = self.tx()
+            rank = F.when(F.col("type") == NEW_CAR, F.lit(TYPE_RANK[NEW_CAR])).otherwise(
+                F.lit(TYPE_RANK[SERVICE]))
+            payload = [c for c in tx.columns if c != "plate"]
+            self._latest = self.reuse(latest_per_key(tx, ["plate"], [F.col("age"), rank, F.col("row_id")], payload))
+        return self._latest
 
     def by_horizon(self) -> DataFrame:
         tx = self.tx()
@@ -104,6 +113,8 @@ class SpendFacts:
     def amounts(self) -> DataFrame:
         """(plate, phone_key, h, amount): latest amount per vehicle; per window one per sale and one
         per vehicle with its summed settled line amounts."""
+        if self._amounts is not None:
+            return self._amounts
         latest = self.latest().select("plate", "phone_key", F.lit(LATEST).alias("h"), "amount")
         parts = [latest]
         for label, days in self.s.spend_windows:
@@ -117,19 +128,23 @@ class SpendFacts:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        self._amounts = self.reuse(out)
+        return self._amounts
 
     def totals(self) -> DataFrame:
         """(phone_key, h, m, f) per trailing window for keys with a transaction in the longest window."""
+        if self._totals is not None:
+            return self._totals
         longest = self.s.spend_windows[-1][0]
         totals = facts.key_year_totals(self.t, self.s, self.s.spend_windows) \
             .withColumnRenamed("window", "h")
         active = totals.where(F.col("h") == longest).select("phone_key")
         grid = active.select("phone_key", F.explode(
             F.array(*[F.lit(lab) for lab, _ in self.s.spend_windows])).alias("h"))
-        return (grid.join(totals, ["phone_key", "h"], "left")
-                .select("phone_key", "h", F.coalesce("m", F.lit(0)).alias("m"),
-                        F.coalesce("f", F.lit(0)).alias("f")))
+        self._totals = self.reuse(grid.join(totals, ["phone_key", "h"], "left")
+                                  .select("phone_key", "h", F.coalesce("m", F.lit(0)).alias("m"),
+                                          F.coalesce("f", F.lit(0)).alias("f")))
+        return self._totals
 
 
 def _pairs(df: DataFrame, items: dict[str, Column]) -> DataFrame:
@@ -239,9 +254,9 @@ def _power_people(sf: SpendFacts) -> DataFrame:
     return to_people(power_key_tags(sf), sf.t)
 
 
-def spend_tags(t: Tables, s: Settings) -> DataFrame:
+def spend_tags(t: Tables, s: Settings, reuse: Reuse = NO_REUSE) -> DataFrame:
     """All spend tag rows per person, sharing one set of spend inputs."""
-    sf = SpendFacts(t, s)
+    sf = SpendFacts(t, s, reuse)
     items = tuple(i for group in CATEGORICAL.values() for i in group)
     key_tags = (categorical_key_tags(sf, items)
                 .unionByName(latest_amount_key_tags(sf))

@@ -27,11 +27,13 @@ def annual_value(t: Tables, s: Settings) -> DataFrame:
     Totals are per phone key and then attached to each person holding it, so
     people sharing a phone each get the key's full totals (not multiplied).
     """
-    totals = facts.key_year_totals(t, s).select("phone_key", "m", "f")
-    return (owners(t).join(totals, "phone_key", "left")
-            .select("person_id", "phone_key",
-                    F.coalesce("m", F.lit(0)).cast("long").alias("m"),
-                    F.coalesce("f", F.lit(0)).cast("long").alias("f")))
+    def build():
+        totals = facts.key_year_totals(t, s).select("phone_key", "m", "f")
+        return (owners(t).join(totals, "phone_key", "left")
+                .select("person_id", "phone_key",
+                        F.coalesce("m", F.lit(0)).cast("long").alias("m"),
+                        F.coalesce("f", F.lit(0)).cast("long").alias("f")))
+    return t.derived(("annual_value", s.as_of), build)
 
 
 def annual_quartiles(av: DataFrame) -> DataFrame:
@@ -96,13 +98,15 @@ def value_class_code(m, f):
 
 def grades(t: Tables, s: Settings) -> DataFrame:
     """Per person with a phone key: contribution, loyalty and value class (null when f = 0)."""
-    av = _with_quartiles(annual_value(t, s))
-    m, f = F.col("m"), F.col("f")
-    return av.select(
-        "person_id", "phone_key", "m", "f",
-        contribution_level(m, F.col("p25_m"), F.col("p75_m")).alias("contribution"),
-        loyalty_level(m, f, F.col("p25_m"), F.col("p75_m"), F.col("p25_f"), F.col("p75_f")).alias("loyalty"),
-        value_class_code(m, f).alias("value_class"))
+    def build():
+        av = _with_quartiles(annual_value(t, s))
+        m, f = F.col("m"), F.col("f")
+        return av.select(
+            "person_id", "phone_key", "m", "f",
+            contribution_level(m, F.col("p25_m"), F.col("p75_m")).alias("contribution"),
+            loyalty_level(m, f, F.col("p25_m"), F.col("p75_m"), F.col("p25_f"), F.col("p75_f")).alias("loyalty"),
+            value_class_code(m, f).alias("value_class"))
+    return t.derived(("grades", s.as_of), build)
 
 
 def _tag(df: DataFrame, name: str, col: str) -> DataFrame:
@@ -127,6 +131,6 @@ def profile_value_class(t: Tables, s: Settings) -> DataFrame:
 
 def workshop_visits(t: Tables, s: Settings) -> DataFrame:
     """(plate, visits, lines): distinct settled visits and lines per plate in the trailing year."""
-    per_visit = facts.visits(facts.visit_days(facts.recent_lines(t, s, True)))
+    per_visit = facts.visits(facts.settled_visit_days(t, s))
     return (per_visit.groupBy("plate")
             .agg(F.count(F.lit(1)).alias("visits"), F.sum("lines").cast("long").alias("lines")))

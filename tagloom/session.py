@@ -24,6 +24,7 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.redaction.string.regex": "(?i)unhex\\('[0-9a-f]{32,}'\\)|0x[0-9A-F]{32,}",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

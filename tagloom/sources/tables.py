@@ -75,11 +75,28 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, reuse=None):
         self.spark = spark
         self.base = base
         self.fmt = fmt
         self._frames = dict(frames or {})
+        self._derived: dict[object, DataFrame] = {}
+        self._reuse = reuse
+
+    def scoped(self, reuse) -> "Tables":
+        """A view of the same tables whose derived intermediates are persisted in ``reuse``."""
+        return Tables(self.spark, self.base, self.fmt, self._frames, reuse)
+
+    def derived(self, key: object, build) -> DataFrame:
+        """One DataFrame per key for this set of tables, built on first use.
+
+        Plans that share an intermediate (identity, visit-days, contacts) get
+        the same DataFrame object, and inside a reuse scope it is persisted once.
+        """
+        if key not in self._derived:
+            df = build()
+            self._derived[key] = self._reuse(df) if self._reuse is not None else df
+        return self._derived[key]
 
     def path(self, name: str) -> str:
         if self.base is None:
@@ -93,7 +110,7 @@ class Tables:
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy in which some tables are replaced by the given DataFrames."""
-        return Tables(self.spark, self.base, self.fmt, {**self._frames, **frames})
+        return Tables(self.spark, self.base, self.fmt, {**self._frames, **frames}, self._reuse)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
