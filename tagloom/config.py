@@ -62,3 +62,7 @@ class Settings:
 
 
 DEFAULT = Settings()
+
+# A published test key (FIPS-197 appendix C.1), used only as the default for
+# demonstrations; real runs pass their own key.
+EXAMPLE_AES_KEY_HEX = "000102030405060708090a0b0c0d0e0f"

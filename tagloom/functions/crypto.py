@@ -36,3 +36,13 @@ def decrypt_phone(c: Column, key_hex: str) -> Column:
     raw = F.try_to_binary(c, F.lit("base64"))
     dec = F.try_aes_decrypt(raw, _key(key_hex), F.lit("ECB"), F.lit("PKCS"))
     return F.try_validate_utf8(dec.cast("string"))
+
+
+def encrypt_phones(df, col: str, key_hex: str, prehash: bool = False, out: str = "phone_key_new"):
+    """Adds ``out``: the joinable key of every value of ``col``."""
+    return df.withColumn(out, encrypt_phone(F.col(col), key_hex, prehash))
+
+
+def decrypt_phones(df, col: str, key_hex: str, out: str = "phone_plain"):
+    """Adds ``out``: the plain text of every ciphertext in ``col`` (null where it cannot be decrypted)."""
+    return df.withColumn(out, decrypt_phone(F.col(col), key_hex))

@@ -7,6 +7,8 @@ Everything is computed per phone key and attached to the key's holders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,13 @@ def _top_type_tags(p: DataFrame, s: Settings) -> DataFrame:
                       F.col("type").alias("tag_value"))
 
 
-def _count_tags(p: DataFrame, s: Settings, t: Tables) -> DataFrame:
+def _count_tags(p: DataFrame, s: Settings, t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Counts per key and horizon; the longest horizon also reports 0 for every held key without any."""
     counts = _by_horizon(p, s).groupBy("phone_key", "h").agg(F.count(F.lit(1)).alias("n"))
     year = s.campaign_windows[-1][0]
     held = owners(t).select("phone_key").distinct()
+    if keys is not None:
+        held = held.join(keys, "phone_key", "left_semi")
     zeros = (held.join(counts.where(F.col("h") == year).select("phone_key"), "phone_key", "left_anti")
              .select("phone_key", F.lit(year).alias("h"), F.lit(0).cast("long").alias("n")))
     return counts.unionByName(zeros).select(
@@ -85,8 +89,21 @@ def campaign_count(t: Tables, s: Settings) -> DataFrame:
     return to_people(_count_tags(participations(t, s), s, t), t)
 
 
-def campaign_tags(t: Tables, s: Settings, contacts: DataFrame | None = None) -> DataFrame:
-    """All campaign tag rows per person: latest, top type and counts, in one pass over participations."""
+def campaign_tags(t: Tables, s: Settings, contacts: DataFrame | None = None,
+                  keys: DataFrame | None = None) -> DataFrame:
+    """All campaign tag rows per person: latest, top type and counts, in one pass over participations.
+
+    With ``keys`` (a one-column frame of phone keys) only those keys are computed.
+    """
     p = participations(t, s, contacts)
-    key_tags = _latest_tags(p).unionByName(_top_type_tags(p, s)).unionByName(_count_tags(p, s, t))
+    if keys is not None:
+        p = p.join(keys, "phone_key", "left_semi")
+    key_tags = _latest_tags(p).unionByName(_top_type_tags(p, s)).unionByName(_count_tags(p, s, t, keys))
     return to_people(key_tags, t)
+
+
+def changed_keys(t: Tables, since: dt.datetime) -> DataFrame:
+    """Phone keys of CRM rows loaded after ``since``."""
+    return (t.crm_contacts.where((F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
+                                 & F.col("phone_key").isNotNull())
+            .select("phone_key").distinct())

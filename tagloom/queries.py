@@ -7,13 +7,19 @@ result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagloom.config import DEFAULT, Settings
-from tagloom.plans import campaign, contact, identity, preorder, profile, runs, spend, value
+from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
+from tagloom.functions import crypto
+from tagloom.plans import (campaign, contact, households, identity, preorder, profile, quality, refresh, runs,
+                           spend, value)
 from tagloom.schemas import TAG_ROWS
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
+from tagloom.sources import ingest
 from tagloom.sources.tables import Tables
 
 
@@ -260,3 +266,46 @@ def all_families_run(spark: SparkSession, base: str, settings: Settings = DEFAUL
     store = TagStore(spark, scratch_path(spark, "tag-store"))
     runs.run_all_families(_t(spark, base), settings, store)
     return store.read(TAG_ROWS)
+
+
+def lookup_miss_report(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Fact rows whose model code or dealer site is missing from the reference lists."""
+    return quality.lookup_miss_report(_t(spark, base))
+
+
+def shared_phone_households(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """People grouped into households by shared phone keys and messenger ids."""
+    return households.shared_phone_households(_t(spark, base))
+
+
+def phone_key_encrypt(spark: SparkSession, base: str, settings: Settings = DEFAULT,
+                      key_hex: str = EXAMPLE_AES_KEY_HEX, prehash: bool = False) -> DataFrame:
+    """Joinable AES-ECB keys of the plain phone column (optionally of its SHA-256 hex)."""
+    phones = _t(spark, base).phones.select("pii_token", "phone")
+    return crypto.encrypt_phones(phones, "phone", key_hex, prehash)
+
+
+def ingest_preorder_sheets(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Validates the pre-order sheets into a new staging table (and a quarantine); returns the staged rows."""
+    t = _t(spark, base)
+    root = scratch_path(spark, "preorder-ingest")
+    return ingest.ingest_preorder_sheets(spark, t.path("preorder_sheets"), f"{root}/staging",
+                                         f"{root}/quarantine")
+
+
+def ingest_workshop_lines(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stages the last year of workshop lines without exact repeats; returns the staged rows."""
+    t = _t(spark, base)
+    return ingest.ingest_workshop_lines(spark, t.path("workshop_lines"),
+                                        f"{scratch_path(spark, 'workshop-ingest')}/staging", settings)
+
+
+def campaign_incremental_refresh(spark: SparkSession, base: str, settings: Settings = DEFAULT,
+                                 last_run_ts: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Campaign tags of the people whose phone key got CRM rows after ``last_run_ts``, merged into a
+    new tag store; returns the recomputed rows."""
+    root = scratch_path(spark, "campaign-refresh")
+    store = TagStore(spark, f"{root}/store")
+    refresh.refresh_campaign_tags(_t(spark, base), settings, store, f"{root}/state", last_run_ts)
+    stored = store.read(TAG_ROWS).where(F.col("created_by") == refresh.JOB)
+    return stored.select("person_id", "tag_name", "tag_value").distinct()
