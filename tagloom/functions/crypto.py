@@ -34,8 +34,9 @@ def encrypt_phone(c: Column, key_hex: str, prehash: bool = False) -> Column:
 def decrypt_phone(c: Column, key_hex: str) -> Column:
     """Plain text of a base64 AES-ECB ciphertext; null for bad base64, length, padding or UTF-8."""
     raw = F.try_to_binary(c, F.lit("base64"))
+    whole_blocks = (F.octet_length(raw) > 0) & (F.octet_length(raw) % 16 == 0)
     dec = F.try_aes_decrypt(raw, _key(key_hex), F.lit("ECB"), F.lit("PKCS"))
-    return F.try_validate_utf8(dec.cast("string"))
+    return F.when(whole_blocks, F.try_validate_utf8(dec.cast("string")))
 
 
 def encrypt_phones(df, col: str, key_hex: str, prehash: bool = False, out: str = "phone_key_new"):

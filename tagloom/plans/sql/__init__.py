@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` computes one query over the input tables registered as
 views under their own names, for the default run date. ``{other}`` inside a
-file inlines another file, so shared definitions are written once. Tests run
+file inlines another file (``_name.sql`` files are such shared parts), so shared definitions are written once. Tests run
 these against the same tables and compare them with the Spark jobs.
 """
 
@@ -12,11 +12,12 @@ import re
 from pathlib import Path
 
 _DIR = Path(__file__).parent
-_REF = re.compile(r"\{([a-z0-9_]+)\}")
+_REF = re.compile(r"\{(_?[a-z0-9_]+)\}")
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+    """Queries with reference SQL; files starting with '_' hold shared parts only."""
+    return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def load(name: str) -> str:
