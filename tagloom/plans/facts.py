@@ -91,24 +91,28 @@ def key_year_totals(t: Tables, s: Settings, windows: tuple = (("365d", 365),)) -
     """Per phone key and window: spend ``m`` and frequency ``f`` over orders and workshop visits.
 
     m = valid order amounts + settled line amounts (nulls as 0); f = valid
-    orders + distinct visits with a settled line in the window. Returns
-    (phone_key, window, m, f) for keys with at least one fact.
+    orders + distinct visits with a settled line in the window. One pass
+    computes every window with conditional sums; returns (phone_key, window,
+    m, f) for every window of each key with a fact in the longest window.
     """
     longest = max(d for _, d in windows)
     vd = settled_visit_days(t, s, longest)
     orders = valid_orders(t, s, longest)
-    parts = []
-    for label, days in windows:
-        per_visit = (vd.where(F.col("age") <= days)
-                     .groupBy(*VISIT).agg(F.sum("amount").alias("amount")))
-        svc = per_visit.groupBy("plate").agg(
-            F.coalesce(F.sum("amount"), F.lit(0)).alias("m"), F.count(F.lit(1)).alias("f"))
-        sal = (orders.where(F.col("age") <= days).groupBy("plate")
-               .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("m"), F.count(F.lit(1)).alias("f")))
-        parts.append(svc.unionByName(sal).withColumn("window", F.lit(label)))
-    per_plate = parts[0]
-    for p in parts[1:]:
-        per_plate = per_plate.unionByName(p)
-    return (per_plate.join(plate_keys(t), "plate")
-            .groupBy("phone_key", "window")
-            .agg(F.sum("m").cast("long").alias("m"), F.sum("f").cast("long").alias("f")))
+    age = F.col("age")
+    per_visit = vd.groupBy(*VISIT).agg(*[
+        agg for i, (_, days) in enumerate(windows) for agg in (
+            F.sum(F.when(age <= days, F.col("amount"))).alias(f"a{i}"),
+            F.max(F.when(age <= days, F.lit(1))).alias(f"v{i}"))])
+    svc = per_visit.groupBy("plate").agg(*[
+        agg for i in range(len(windows)) for agg in (
+            F.coalesce(F.sum(f"a{i}"), F.lit(0)).alias(f"m{i}"), F.count(f"v{i}").alias(f"f{i}"))])
+    sal = orders.groupBy("plate").agg(*[
+        agg for i, (_, days) in enumerate(windows) for agg in (
+            F.coalesce(F.sum(F.when(age <= days, F.col("amount"))), F.lit(0)).alias(f"m{i}"),
+            F.count(F.when(age <= days, F.lit(1))).alias(f"f{i}"))])
+    per_key = (svc.unionByName(sal).join(plate_keys(t), "plate").groupBy("phone_key")
+               .agg(*[agg for i in range(len(windows)) for agg in (
+                   F.sum(f"m{i}").cast("long").alias(f"m{i}"), F.sum(f"f{i}").cast("long").alias(f"f{i}"))]))
+    return per_key.select("phone_key", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("window"), F.col(f"m{i}").alias("m"), F.col(f"f{i}").alias("f"))
+        for i, (label, _) in enumerate(windows)])))

@@ -26,6 +26,10 @@ OLD_MULTIPLIER = 0.5
 
 def net_units(t: Tables, s: Settings) -> DataFrame:
     """(phone, project, ordered, cancelled, net) for every pair with a paid order."""
+    return t.derived(("net_units", s.preorder_unit_price), lambda: _net_units(t, s))
+
+
+def _net_units(t: Tables, s: Settings) -> DataFrame:
     sheets = t.preorder_sheets.where(F.col("phone").isNotNull())
     unit = F.lit(s.preorder_unit_price)
     orders = (sheets.where((F.col("sheet") == "order") & (F.col("status") == s.paid_preorder_status))
@@ -42,8 +46,8 @@ def net_units(t: Tables, s: Settings) -> DataFrame:
 
 def phone_status(t: Tables, s: Settings) -> DataFrame:
     """(phone, holder, ever_ordered) per phone with a paid order."""
-    return (net_units(t, s).groupBy("phone")
-            .agg(F.bool_or(F.col("net") > 0).alias("holder"), F.bool_or(F.col("ordered") >= 1).alias("ever_ordered")))
+    return t.derived(("phone_status", s.preorder_unit_price), lambda: net_units(t, s).groupBy("phone").agg(
+        F.bool_or(F.col("net") > 0).alias("holder"), F.bool_or(F.col("ordered") >= 1).alias("ever_ordered")))
 
 
 def preorder_totals(t: Tables, s: Settings) -> DataFrame:
@@ -58,8 +62,10 @@ def preorder_totals(t: Tables, s: Settings) -> DataFrame:
 
 def holders(t: Tables, s: Settings) -> DataFrame:
     """(person_id, phone_key) of every person whose plain phone holds net units."""
-    held = phone_status(t, s).where("holder").select("phone")
-    return person_keys(t).where(F.col("phone").isNotNull()).join(held, "phone").select("person_id", "phone_key")
+    def build():
+        held = phone_status(t, s).where("holder").select("phone")
+        return person_keys(t).where(F.col("phone").isNotNull()).join(held, "phone").select("person_id", "phone_key")
+    return t.derived(("holders", s.preorder_unit_price), build)
 
 
 def preorder_status(t: Tables, s: Settings) -> DataFrame:
@@ -75,7 +81,8 @@ def preorder_status(t: Tables, s: Settings) -> DataFrame:
 
 def _holder_accounts(t: Tables, s: Settings) -> DataFrame:
     accounts = t.web_accounts.where(F.col("phone_key").isNotNull())
-    return holders(t, s).join(accounts, "phone_key", "left")
+    return t.derived(("holder_accounts", s.preorder_unit_price),
+                     lambda: holders(t, s).join(accounts, "phone_key", "left"))
 
 
 def engagement(t: Tables, s: Settings) -> DataFrame:

@@ -47,10 +47,9 @@ def _yes_no(cond) -> F.Column:
     return F.when(cond, F.lit(YES)).otherwise(F.lit(NO))
 
 
-def profile_membership(t: Tables, s: Settings) -> DataFrame:
+def membership_columns(s: Settings) -> dict:
     """SSO id, member, owner, driver, has car, messenger, registration channel and lead status."""
-    p = t.people
-    return to_long(p, ["person_id"], {
+    return {
         "member.sso_id": F.when(F.col("is_sso_member") == 1, F.col("sso_id")),
         "member.is_member": _yes_no(F.coalesce(F.col("member_type") == 1, F.lit(False))),
         "member.lead_status": decode("lead_status", LEAD_STATUS_LABELS),
@@ -60,7 +59,7 @@ def profile_membership(t: Tables, s: Settings) -> DataFrame:
             F.col("messenger_id").isNotNull() & (F.col("messenger_id") != ""), F.lit(False))),
         "member.channel": decode("channel", CHANNEL_LABELS),
         "member.has_car": _yes_no(F.coalesce(F.col("is_owner") == 1, F.lit(False))),
-    }, s.unknown_values)
+    }
 
 
 def _age_band(days) -> F.Column:
@@ -70,36 +69,59 @@ def _age_band(days) -> F.Column:
     return F.when(days.isNotNull(), rules.otherwise(F.lit(f"over {AGE_BAND_EDGES[-1]}")))
 
 
-def profile_demographics(t: Tables, s: Settings) -> DataFrame:
+def demographic_columns(s: Settings) -> dict:
     """Age in years (two decimals), age band, gender, city and district as stored."""
     days = age_days("birthday", s.as_of)
-    return to_long(t.people, ["person_id"], {
+    return {
         "person.age": F.when(days.isNotNull(), years_text(days)),
         "person.age_band": _age_band(days),
         "person.gender": decode("gender", GENDER_LABELS),
         "person.city": F.col("city"),
         "person.district": F.col("district"),
-    }, s.unknown_values)
+    }
 
 
-def profile_milestones(t: Tables, s: Settings) -> DataFrame:
+def milestone_columns(s: Settings) -> dict:
     """Registration and first/last lead, test drive, purchase and delivery times, as stored."""
-    return to_long(t.people, ["person_id"], {
-        name: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") for name, c in MILESTONES.items()
-    }, s.unknown_values)
+    return {name: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") for name, c in MILESTONES.items()}
 
 
-def profile_location(t: Tables, s: Settings) -> DataFrame:
+def location_columns(s: Settings) -> dict:
     """Looked-up home longitude and latitude (six decimals) and workshop distance (one decimal)."""
-    return to_long(t.people, ["person_id"], {
+    return {
         "location.longitude": fixed(nan_to_null("longitude"), 6),
         "location.latitude": fixed(nan_to_null("latitude"), 6),
         "location.workshop_km": fixed(nan_to_null("workshop_km"), 1),
-    }, s.unknown_values)
+    }
+
+
+def person_tags(t: Tables, s: Settings, *groups) -> DataFrame:
+    """Tags read from the people table alone, for the given column groups, in one scan."""
+    cols = {}
+    for g in groups:
+        cols.update(g(s))
+    return to_long(t.people, ["person_id"], cols, s.unknown_values)
+
+
+def profile_membership(t: Tables, s: Settings) -> DataFrame:
+    return person_tags(t, s, membership_columns)
+
+
+def profile_demographics(t: Tables, s: Settings) -> DataFrame:
+    return person_tags(t, s, demographic_columns)
+
+
+def profile_milestones(t: Tables, s: Settings) -> DataFrame:
+    return person_tags(t, s, milestone_columns)
+
+
+def profile_location(t: Tables, s: Settings) -> DataFrame:
+    return person_tags(t, s, location_columns)
 
 
 def _vehicles_by_key(t: Tables) -> DataFrame:
-    return t.vehicles.where(F.col("phone_key").isNotNull() & F.col("plate").isNotNull()).dropDuplicates(["plate"])
+    return t.derived("vehicles_by_key", lambda: t.vehicles.where(
+        F.col("phone_key").isNotNull() & F.col("plate").isNotNull()).dropDuplicates(["plate"]))
 
 
 def vehicle_flag_key_tags(t: Tables, s: Settings) -> DataFrame:
@@ -244,6 +266,19 @@ def profile_test_drives(t: Tables, s: Settings) -> DataFrame:
     return to_people(test_drive_key_tags(t, s), t)
 
 
+def profile_tags(t: Tables, s: Settings) -> DataFrame:
+    """Every profile tag row per person: people columns in one scan, key-level vehicle and
+    test-drive tags attached to people once, then grades, maturity and pre-order tags."""
+    from tagloom.plans import preorder
+    people_level = person_tags(t, s, membership_columns, demographic_columns, milestone_columns, location_columns)
+    key_level = (vehicle_flag_key_tags(t, s).unionByName(fleet_key_tags(t, s))
+                 .unionByName(service_recency_key_tags(t, s)).unionByName(usage_key_tags(t, s))
+                 .unionByName(test_drive_key_tags(t, s)))
+    return (people_level.unionByName(to_people(key_level, t)).unionByName(profile_grade_tags(t, s))
+            .unionByName(profile_maturity(t, s)).unionByName(preorder.preorder_status(t, s))
+            .unionByName(preorder.preorder_heat(t, s)))
+
+
 def profile_grade_tags(t: Tables, s: Settings) -> DataFrame:
     """Contribution, loyalty and value class tag rows from one grading pass."""
     g = value.grades(t, s)

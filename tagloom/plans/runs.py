@@ -19,30 +19,15 @@ from tagloom.config import Settings
 from tagloom.operators.joins import bounded_broadcast
 from tagloom.operators.reshape import clean, split_name, stamp
 from tagloom.operators.reuse import Reuse
-from tagloom.plans import campaign, contact, preorder, profile, spend
+from tagloom.plans import campaign, contact, profile, spend
 from tagloom.plans.identity import person_accounts
 from tagloom.schemas import TAG_ROWS
 from tagloom.sinks.tag_store import TagStore
 from tagloom.sources.tables import Tables
 
 
-def profile_tags(t: Tables, s: Settings) -> DataFrame:
-    parts = [
-        profile.profile_membership(t, s), profile.profile_demographics(t, s),
-        profile.profile_milestones(t, s), profile.profile_location(t, s),
-        profile.profile_vehicle_flags(t, s), profile.profile_fleet(t, s),
-        profile.profile_service_recency(t, s), profile.profile_grade_tags(t, s),
-        profile.profile_maturity(t, s), profile.profile_usage(t, s),
-        profile.profile_test_drives(t, s), preorder.preorder_status(t, s), preorder.preorder_heat(t, s),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 FAMILIES: dict[str, Callable[[Tables, Settings], DataFrame]] = {
-    "profile": profile_tags,
+    "profile": profile.profile_tags,
     "spend": spend.spend_tags,
     "contact": contact.contact_tags,
     "campaign": campaign.campaign_tags,

@@ -115,20 +115,22 @@ class SpendFacts:
         per vehicle with its summed settled line amounts."""
         if self._amounts is not None:
             return self._amounts
+        windows = self.s.spend_windows
         latest = self.latest().select("plate", "phone_key", F.lit(LATEST).alias("h"), "amount")
-        parts = [latest]
-        for label, days in self.s.spend_windows:
-            sales = (self.sales_tx().where(F.col("age") <= days)
-                     .select("plate", "phone_key", F.lit(label).alias("h"), "amount"))
-            service = (self.visit_days.where(F.col("age") <= days)
-                       .groupBy("plate").agg(F.sum("amount").alias("amount"))
-                       .join(self.vehicles.select("plate", "phone_key"), "plate")
-                       .select("plate", "phone_key", F.lit(label).alias("h"), "amount"))
-            parts += [sales, service]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        self._amounts = self.reuse(out)
+        sales = (self.sales_tx().select("plate", "phone_key", "amount",
+                                        F.explode(horizon_labels(F.col("age"), windows)).alias("h"))
+                 .select("plate", "phone_key", "h", "amount"))
+        age = F.col("age")
+        per_plate = self.visit_days.groupBy("plate").agg(*[
+            agg for i, (_, days) in enumerate(windows) for agg in (
+                F.sum(F.when(age <= days, F.col("amount"))).alias(f"a{i}"),
+                F.max(F.when(age <= days, F.lit(True))).alias(f"in{i}"))])
+        service = (per_plate.join(self.vehicles.select("plate", "phone_key"), "plate")
+                   .select("plate", "phone_key", F.inline(F.array(*[
+                       F.struct(F.lit(label).alias("h"), F.col(f"a{i}").alias("amount"), F.col(f"in{i}").alias("_in"))
+                       for i, (label, _) in enumerate(windows)])))
+                   .where(F.col("_in")).drop("_in"))
+        self._amounts = self.reuse(latest.unionByName(sales).unionByName(service))
         return self._amounts
 
     def totals(self) -> DataFrame:
@@ -201,19 +203,19 @@ def _level(v: Column, p25: Column, p75: Column) -> Column:
 
 
 def power_key_tags(sf: SpendFacts) -> DataFrame:
-    """Low, mid or high against quartiles: of vehicles' latest amounts, or of people's window totals."""
-    latest = sf.latest().select("plate", "phone_key", "amount")
-    q = exact_quantiles(latest, "amount", (0.25, 0.75), ("p25", "p75")) \
-        .select(F.struct("p25", "p75")).scalar()
-    latest_tags = latest.select("phone_key", F.lit(f"spend_{LATEST}.power").alias("tag_name"),
-                                _level(F.col("amount"), q["p25"], q["p75"]).alias("tag_value"))
-    # Window quartiles are over people (each holder of a key counts once).
-    people_totals = attach_owners(sf.totals(), owners(sf.t))
-    qw = exact_quantiles(people_totals, "m", (0.25, 0.75), ("p25", "p75"), by=["h"])
-    window_tags = (sf.totals().join(F.broadcast(qw), "h")
-                   .select("phone_key", name_col("spend", F.col("h"), "power").alias("tag_name"),
-                           _level(F.col("m"), F.col("p25"), F.col("p75")).alias("tag_value")))
-    return latest_tags.unionByName(window_tags)
+    """Low, mid or high against quartiles: of vehicles' latest amounts, or of people's window totals.
+
+    Both populations are stacked by horizon so one distribution pass gives all
+    quartiles (at most one row per horizon, joined back as a broadcast).
+    """
+    latest = sf.latest().select("phone_key", F.lit(LATEST).alias("h"), F.col("amount").alias("v"))
+    people_totals = attach_owners(sf.totals(), owners(sf.t)).select("phone_key", "h", F.col("m").alias("v"))
+    q = F.broadcast(exact_quantiles(latest.unionByName(people_totals.select("phone_key", "h", "v")), "v",
+                                    (0.25, 0.75), ("p25", "p75"), by=["h"]))
+    by_key = latest.unionByName(sf.totals().select("phone_key", "h", F.col("m").alias("v")))
+    return (by_key.join(q, "h", "left")
+            .select("phone_key", name_col("spend", F.col("h"), "power").alias("tag_name"),
+                    _level(F.col("v"), F.col("p25"), F.col("p75")).alias("tag_value")))
 
 
 def percentile_key_tags(sf: SpendFacts) -> DataFrame:

@@ -37,15 +37,20 @@ def annual_value(t: Tables, s: Settings) -> DataFrame:
 
 
 def annual_quartiles(av: DataFrame) -> DataFrame:
-    """One row: exact 25th and 75th percentiles of m and of f over the annual-value rows."""
-    qm = exact_quantiles(av, "m", (0.25, 0.75), ("p25_m", "p75_m"))
-    qf = exact_quantiles(av, "f", (0.25, 0.75), ("p25_f", "p75_f"))
-    return _one_row(qm, qf)
+    """One row: exact 25th and 75th percentiles of m and of f over the annual-value rows.
 
+    m and f are stacked as (metric, value) rows so one distribution pass serves both.
+    """
+    stacked = av.select(F.inline(F.array(
+        F.struct(F.lit("m").alias("metric"), F.col("m").alias("v")),
+        F.struct(F.lit("f").alias("metric"), F.col("f").alias("v")))))
+    q = exact_quantiles(stacked, "v", (0.25, 0.75), ("p25", "p75"), by=["metric"])
+
+    def pick(metric: str, col: str):
+        return F.max(F.when(F.col("metric") == metric, F.col(col)))
 
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side of two one-row frames, as a join on a constant key."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return q.agg(pick("m", "p25").alias("p25_m"), pick("m", "p75").alias("p75_m"),
+                 pick("f", "p25").alias("p25_f"), pick("f", "p75").alias("p75_f"))
 
 
 def annual_value_quartiles_approx(t: Tables, s: Settings, accuracy: int = 10_000) -> DataFrame:
