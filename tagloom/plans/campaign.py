@@ -1,8 +1,10 @@
 """Campaign tags: which campaigns people attended, how recently and how often.
 
 A participation is a lead of the trailing year that names a campaign; its
-type is always "offline" (online participations came from a messenger feed).
-Everything is computed per phone key and attached to the key's holders.
+type is "offline". Online participations come from a messenger feed of tags
+(``online_participations``); that feed has ended, so the scheduled run counts
+offline ones only. Everything is computed per phone key and attached to the
+key's holders.
 """
 
 from __future__ import annotations
@@ -14,13 +16,16 @@ from pyspark.sql import functions as F
 
 from tagloom.config import Settings
 from tagloom.functions.columns import age_days, int_text
-from tagloom.operators.joins import attach_owners
+from tagloom.operators.joins import attach_owners, bounded_broadcast
 from tagloom.operators.windows import horizon_labels, latest_per_key, top_k_frequent
 from tagloom.plans.identity import owners
 from tagloom.plans.keyed import name_col, to_people
 from tagloom.sources.tables import Tables, recent_timestamps
 
 OFFLINE = "offline"
+ONLINE = "online"
+# A messenger tag whose name contains this word ("activity") counts even when it is not listed.
+ACTIVITY_WORD = "活動"
 
 
 def participations(t: Tables, s: Settings, contacts: DataFrame | None = None) -> DataFrame:
@@ -107,3 +112,39 @@ def changed_keys(t: Tables, since: dt.datetime) -> DataFrame:
     return (t.crm_contacts.where((F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
                                  & F.col("phone_key").isNotNull())
             .select("phone_key").distinct())
+
+
+def online_participations(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+    """Per online participation: phone_key, messenger_id, campaign, type, event_date, age.
+
+    A messenger tag (messenger_id, tag_id, tag_name, tagged_at) counts when it
+    lies in the trailing year and its name is a listed activity or contains
+    ACTIVITY_WORD. A user's tag counts once per day and name. It is attached
+    to the phone keys of the web accounts that carry the messenger id.
+
+    The activity list is a hand-kept side list, broadcast only below the size
+    bound. The once-per-day step is an aggregate, so a user with a third of all
+    tags is combined map-side before the shuffle.
+    """
+    tags = (messenger_tags
+            .where(recent_timestamps("tagged_at", s.as_of, s.history_days)
+                   & F.col("tag_name").isNotNull() & F.col("messenger_id").isNotNull())
+            .select("messenger_id", "tag_name", "tagged_at"))
+    listed = (activities.where(F.col("activity").isNotNull())
+              .select(F.col("activity").alias("tag_name")).distinct()
+              .withColumn("_listed", F.lit(True)))
+    tags = tags.join(bounded_broadcast(listed), "tag_name", "left")
+    tags = tags.where(F.coalesce(F.col("_listed"), F.lit(False)) | F.col("tag_name").contains(ACTIVITY_WORD))
+    once = (tags.groupBy("messenger_id", F.to_date("tagged_at").alias("event_date"), "tag_name")
+            .agg(F.max("tagged_at").alias("tagged_at")))
+    accounts = (t.web_accounts.where(F.col("messenger_id").isNotNull() & F.col("phone_key").isNotNull())
+                .select("messenger_id", "phone_key").distinct())
+    return once.join(accounts, "messenger_id").select(
+        "phone_key", "messenger_id", F.col("tag_name").alias("campaign"), F.lit(ONLINE).alias("type"),
+        "event_date", age_days("tagged_at", s.as_of).alias("age"))
+
+
+def campaign_online_events(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+    """One row per online participation and person holding its phone key."""
+    return (attach_owners(online_participations(t, s, messenger_tags, activities), owners(t))
+            .select("person_id", "messenger_id", "campaign", "type", "event_date", "age"))

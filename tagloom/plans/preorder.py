@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.config import Settings
 from tagloom.functions.columns import age_days, decode, present
+from tagloom.operators.joins import bounded_broadcast
 from tagloom.plans.identity import person_keys
 from tagloom.sources.tables import Tables
 
@@ -101,8 +102,8 @@ def _multiplier(age) -> F.Column:
     return out.otherwise(F.lit(OLD_MULTIPLIER))
 
 
-def activity_score(t: Tables, s: Settings) -> DataFrame:
-    """(person_id, score): time-decayed claims (weight 3) and reveals (weight 2) of collectibles."""
+def _collectible_points(t: Tables, s: Settings) -> DataFrame:
+    """(person_id, pts) per claim and reveal of a holder's collectibles, decayed by the event's age."""
     acc = _holder_accounts(t, s).where(F.col("uuid").isNotNull()).select("person_id", "uuid")
     tokens = (t.collectibles.join(acc, "uuid")
               .dropDuplicates(["person_id", "token_id"]))
@@ -110,11 +111,51 @@ def activity_score(t: Tables, s: Settings) -> DataFrame:
         F.struct(F.lit(CLAIM_WEIGHT).alias("w"), F.col("claimed_on").alias("d")),
         F.struct(F.lit(REVEAL_WEIGHT).alias("w"),
                  F.when(F.col("revealed_on") != F.lit(s.reveal_placeholder), F.col("revealed_on")).alias("d")))))
-    scored = events.select("person_id", (F.col("w") * _multiplier(age_days("d", s.as_of))).alias("pts"))
-    per_person = scored.groupBy("person_id").agg(F.sum("pts").alias("score"))
+    return events.select("person_id", (F.col("w") * _multiplier(age_days("d", s.as_of))).alias("pts"))
+
+
+def activity_score(t: Tables, s: Settings) -> DataFrame:
+    """(person_id, score): time-decayed claims (weight 3) and reveals (weight 2) of collectibles."""
+    per_person = _collectible_points(t, s).groupBy("person_id").agg(F.sum("pts").alias("score"))
     return holders(t, s).select("person_id").distinct().join(per_person, "person_id", "left")
 
 
+def _message_points(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+    """(person_id, pts) per listed messenger activity of a holder, once per person and tag id.
+
+    The activity's weight comes from the list (the largest, if a name is
+    listed twice) and is decayed by the age of the person's first tagging.
+    """
+    listed = (activities.where(F.col("activity").isNotNull() & F.col("weight").isNotNull())
+              .groupBy("activity").agg(F.max("weight").cast("double").alias("w")))
+    tags = (messenger_tags.where(F.col("messenger_id").isNotNull() & F.col("tag_name").isNotNull())
+            .join(bounded_broadcast(listed), F.col("tag_name") == F.col("activity"))
+            .select("messenger_id", "tag_id", "tagged_at", "w"))
+    acc = (_holder_accounts(t, s).where(F.col("messenger_id").isNotNull())
+           .select("person_id", "messenger_id").distinct())
+    first = (acc.join(tags, "messenger_id")
+             .groupBy("person_id", "tag_id")
+             .agg(F.min_by(F.struct("w", "tagged_at"), F.struct("tagged_at", "w")).alias("_f")))
+    return first.select("person_id", (F.col("_f.w") * _multiplier(age_days("_f.tagged_at", s.as_of))).alias("pts"))
+
+
+def message_score(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+    """(person_id, collectible_score, message_score, score) per holder.
+
+    ``score`` adds decayed listed messenger activities to the collectible
+    score; each part, and the total, is null for a holder without such events.
+    """
+    pts = (_collectible_points(t, s).select("person_id", "pts", F.lit(None).cast("double").alias("mpts"))
+           .unionByName(_message_points(t, s, messenger_tags, activities)
+                        .select("person_id", F.lit(None).cast("double").alias("pts"), F.col("pts").alias("mpts"))))
+    per_person = pts.groupBy("person_id").agg(
+        F.sum("pts").alias("collectible_score"), F.sum("mpts").alias("message_score"))
+    total = F.when(F.col("collectible_score").isNull() & F.col("message_score").isNull(), F.lit(None)) \
+        .otherwise(F.coalesce("collectible_score", F.lit(0.0)) + F.coalesce("message_score", F.lit(0.0)))
+    return (holders(t, s).select("person_id").distinct().join(per_person, "person_id", "left")
+            .select("person_id", "collectible_score", "message_score", total.alias("score")))
+
+
 def heat(t: Tables, s: Settings) -> DataFrame:
     """(person_id, heat): E + engagement + V + activity level (H > 10, M > 5, L >= 0, N null)."""
     sc = F.col("score")

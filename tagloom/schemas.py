@@ -120,3 +120,17 @@ TAG_ROWS = StructType([
     StructField("updated_at", TimestampType(), True),
     StructField("created_by", S, True),
 ])
+
+# Feeds of the dormant web and messenger tags. They are not part of the
+# scheduled inputs; a caller who has them passes them as DataFrames.
+WEB_LOG = _schema(("visitor", S), ("viewed_at", TS), ("device", S))
+HASH_MAP = _schema(("visitor", S), ("phone_key", S))
+MESSENGER_TAGS = _schema(("messenger_id", S), ("tag_id", S), ("tag_name", S), ("tagged_at", TS))
+ACTIVITIES = _schema(("activity", S), ("weight", I))
+
+FEEDS = {
+    "web_log": WEB_LOG,
+    "hash_map": HASH_MAP,
+    "messenger_tags": MESSENGER_TAGS,
+    "activities": ACTIVITIES,
+}
