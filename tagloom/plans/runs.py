@@ -60,9 +60,9 @@ def run_family(t: Tables, s: Settings, family: str, store: TagStore,
                run_ts: dt.datetime | None = None) -> int:
     """Computes one family and replaces its prefixes in ``store``; returns the committed version.
 
-    Shared intermediates are persisted for the duration of the write only.
+    Shared intermediates are written once to the shared folder and removed after the write.
     """
-    with Reuse() as reuse:
+    with Reuse(keep=False) as reuse:
         return store.replace(family_rows(t.scoped(reuse), s, family, run_ts))
 
 

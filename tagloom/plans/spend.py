@@ -247,8 +247,8 @@ def spend_model(t, s): return to_people(categorical_key_tags(SpendFacts(t, s), C
 def spend_colour(t, s): return to_people(categorical_key_tags(SpendFacts(t, s), CATEGORICAL["colour"]), t)
 def spend_latest(t, s): return to_people(latest_amount_key_tags(SpendFacts(t, s)), t)
 def spend_totals(t, s): return to_people(totals_key_tags(SpendFacts(t, s)), t)
-def spend_power(t, s): return _power_people(SpendFacts(t, s))
-def spend_percentile(t, s): return to_people(percentile_key_tags(SpendFacts(t, s)), t)
+def spend_power(t, s, reuse: Reuse = NO_REUSE): return _power_people(SpendFacts(t, s, reuse))
+def spend_percentile(t, s, reuse: Reuse = NO_REUSE): return to_people(percentile_key_tags(SpendFacts(t, s, reuse)), t)
 def spend_band(t, s): return to_people(band_key_tags(SpendFacts(t, s)), t)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
+from tagloom.operators.reuse import Reuse
 from tagloom.plans import (campaign, contact, households, identity, preorder, profile, quality, refresh, runs,
                            spend, value)
 from tagloom.schemas import TAG_ROWS
@@ -208,7 +209,7 @@ def spend_totals(spark: SparkSession, base: str, settings: Settings = DEFAULT) -
 
 
 def spend_power(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
-    return spend.spend_power(_t(spark, base), settings)
+    return spend.spend_power(_t(spark, base), settings, Reuse())
 
 
 def spend_site(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -228,7 +229,7 @@ def spend_colour(spark: SparkSession, base: str, settings: Settings = DEFAULT) -
 
 
 def spend_percentile(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
-    return spend.spend_percentile(_t(spark, base), settings)
+    return spend.spend_percentile(_t(spark, base), settings, Reuse())
 
 
 def spend_band(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
