@@ -33,12 +33,16 @@ BAND_LABELS = ("0-2000", "2000-4000", "4000-6000", "6000-8000", "8000-10000")
 BAND_ABOVE = ">10000"
 
 
-def owned_vehicles(t: Tables) -> DataFrame:
-    """Vehicles whose phone key is held by at least one person: plate, phone_key, model and colours."""
-    held = owners(t).select("phone_key").distinct()
-    return (t.vehicles.where(F.col("plate").isNotNull() & F.col("phone_key").isNotNull())
+def listed_vehicles(t: Tables) -> DataFrame:
+    """Every listed vehicle, once per plate: plate, phone_key (may be null), model and colours.
+
+    Transactions are defined over all listed vehicles, owned or not: they all
+    count in the populations that percentiles and spending-power quartiles
+    rank against, and only owned ones reach people (a null or unheld key
+    matches nobody when tags are attached).
+    """
+    return (t.vehicles.where(F.col("plate").isNotNull())
             .dropDuplicates(["plate"])
-            .join(held, "phone_key", "left_semi")
             .select("plate", "phone_key", F.col("model_code").alias("vehicle_model"), "exterior", "interior"))
 
 
@@ -62,7 +66,7 @@ class SpendFacts:
 
     def __init__(self, t: Tables, s: Settings, reuse: Reuse = NO_REUSE):
         self.t, self.s, self.reuse = t, s, reuse
-        self.vehicles = t.derived("owned_vehicles", lambda: owned_vehicles(t))
+        self.vehicles = t.derived("listed_vehicles", lambda: listed_vehicles(t))
         self.orders = facts.valid_orders(t, s)
         self.lines = facts.recent_lines(t, s, True)
         self.visit_days = facts.settled_visit_days(t, s)
