@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 # Settings a tagging job wants on any cluster: adaptive execution (coalescing
 # small shuffles, splitting skewed join partitions), a UTC session clock so
 # dates never shift, redaction of literal AES keys in plans and logs, and
-# streaming state in RocksDB (off-heap, spilled to local disk, checkpointed as
+# concurrent writers for partitioned writes (no per-task sort when a task
+# writes few partition folders), streaming state in RocksDB (off-heap, spilled to local disk, checkpointed as
 # changelogs), since the de-duplication state holds one entry per row id ever seen.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +27,7 @@ JOB_CONF = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
