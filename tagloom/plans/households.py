@@ -13,6 +13,7 @@ recomputes only from the last checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +41,24 @@ def connected_labels(members: DataFrame, nodes: DataFrame, max_rounds: int = MAX
     loop count is the graph's diameter in rounds, not a row count.
     """
     shared_dir(members.sparkSession)
+    members = members.persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("person_id", F.col("person_id").alias("label"))
+    held = []
     for rnd in range(1, max_rounds + 1):
         link_label = members.join(labels, "person_id").groupBy("link").agg(F.min("label").alias("label"))
         offered = members.join(link_label, "link").select("person_id", "label")
         new = (labels.unionByName(offered).groupBy("person_id").agg(F.min("label").alias("label")))
-        if rnd % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
+        # Each round's labels are computed once: persisted for the change check and the next round,
+        # and written to the shared folder every few rounds to cut the lineage.
+        new = new.checkpoint() if rnd % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "person_id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
+                   .where(F.col("label") < F.col("old")).count())
+        for old in held:
+            old.unpersist()
+        held = [new]
         labels = new
         if changed == 0:
+            members.unpersist()
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
