@@ -33,3 +33,12 @@ def test_prehash_encrypts_the_sha256_hex_without_line_breaks(spark):
     back = decrypt_phones(spark.createDataFrame([(k,)], "k string"), "k", EXAMPLE_AES_KEY_HEX).first()["phone_plain"]
     import hashlib
     assert back == hashlib.sha256(b"0912345678").hexdigest()
+
+
+def test_ciphertext_of_invalid_utf8_decrypts_to_null(spark):
+    # Bytes made up for the test: 0xff 0xfe is not valid UTF-8.
+    df = spark.createDataFrame([(bytearray(b"\xff\xfe"),)], "b binary")
+    k = df.select(F.base64(F.aes_encrypt("b", F.unhex(F.lit(EXAMPLE_AES_KEY_HEX)), F.lit("ECB"),
+                                         F.lit("PKCS"))).alias("k")).first()["k"]
+    back = decrypt_phones(spark.createDataFrame([(k,)], "k string"), "k", EXAMPLE_AES_KEY_HEX).first()["phone_plain"]
+    assert back is None
