@@ -41,8 +41,15 @@ def default_run_ts(s: Settings) -> dt.datetime:
 
 def publish_rows(t: Tables, s: Settings, family: str, tags: DataFrame, run_ts: dt.datetime,
                  job: str) -> DataFrame:
-    """Long tag rows of ``family`` with catalogue ids, web accounts and audit columns."""
-    tags = clean(tags.select("person_id", "tag_name", "tag_value"), s.unknown_values).distinct()
+    """Long tag rows of ``family`` with catalogue ids, web accounts and audit columns.
+
+    The tag rows are shuffled once, by person: that one partitioning serves both
+    the de-duplication and the join to the person's web accounts. Rows are
+    already distinct per key before they reach people, so little is lost by not
+    combining duplicates before this shuffle, and no person holds many rows.
+    """
+    tags = (clean(tags.select("person_id", "tag_name", "tag_value"), s.unknown_values)
+            .repartition("person_id").distinct())
     cat = (t.tag_catalogue
            .where((F.col("brand") == s.brand) & (F.col("family") == family) & F.col("retired_at").isNull())
            .groupBy("tag_name").agg(F.min("tag_id").alias("tag_id")))
