@@ -50,7 +50,9 @@ def campaign_events(t: Tables, s: Settings) -> DataFrame:
 
 
 def _latest_tags(p: DataFrame) -> DataFrame:
-    latest = latest_per_key(p, ["phone_key"], [F.col("age"), F.col("row_id")], ["type", "age"])
+    # Latest day first; on the same day an offline participation comes before an online one.
+    type_rank = F.when(F.col("type") == OFFLINE, F.lit(0)).otherwise(F.lit(1))
+    latest = latest_per_key(p, ["phone_key"], [F.col("age"), type_rank, F.col("row_id")], ["type", "age"])
     return latest.select("phone_key", F.inline(F.array(
         F.struct(F.lit("campaign_latest.type").alias("tag_name"), F.col("type").alias("tag_value")),
         F.struct(F.lit("campaign_latest.days_since").alias("tag_name"), int_text("age").alias("tag_value")))))
@@ -95,12 +97,16 @@ def campaign_count(t: Tables, s: Settings) -> DataFrame:
 
 
 def campaign_tags(t: Tables, s: Settings, contacts: DataFrame | None = None,
-                  keys: DataFrame | None = None) -> DataFrame:
+                  keys: DataFrame | None = None, online: DataFrame | None = None) -> DataFrame:
     """All campaign tag rows per person: latest, top type and counts, in one pass over participations.
 
-    With ``keys`` (a one-column frame of phone keys) only those keys are computed.
+    With ``keys`` (a one-column frame of phone keys) only those keys are computed. With ``online``
+    (rows of ``online_participations``) online participations count alongside the offline ones.
     """
     p = participations(t, s, contacts)
+    if online is not None:
+        p = p.unionByName(online.select(F.lit(None).cast("long").alias("row_id"), "phone_key", "campaign",
+                                        "type", "event_date", "age"))
     if keys is not None:
         p = p.join(keys, "phone_key", "left_semi")
     key_tags = _latest_tags(p).unionByName(_top_type_tags(p, s)).unionByName(_count_tags(p, s, t, keys))
@@ -148,3 +154,9 @@ def campaign_online_events(t: Tables, s: Settings, messenger_tags: DataFrame, ac
     """One row per online participation and person holding its phone key."""
     return (attach_owners(online_participations(t, s, messenger_tags, activities), owners(t))
             .select("person_id", "messenger_id", "campaign", "type", "event_date", "age"))
+
+
+def campaign_tags_with_online(t: Tables, s: Settings, messenger_tags: DataFrame,
+                              activities: DataFrame) -> DataFrame:
+    """Campaign tags over offline leads and online messenger participations together."""
+    return campaign_tags(t, s, online=online_participations(t, s, messenger_tags, activities))

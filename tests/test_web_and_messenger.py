@@ -130,3 +130,30 @@ def test_message_score_adds_listed_activities_once_per_tag(spark):
     got = sorted((r["person_id"], r["collectible_score"], r["message_score"], r["score"])
                  for r in preorder.message_score(t, DEFAULT, msgs, acts).collect())
     assert got == [(1, 4.5, 2.0, 6.5), (2, None, None, None)]
+
+
+def test_campaign_tags_count_online_and_offline_together(spark):
+    t = tables(spark, people=[{"person_id": 1, "pii_token": "t1"}],
+               phones=[{"pii_token": "t1", "phone_key": "K1"}],
+               web_accounts=[{"member_id": "W1", "uuid": "u1", "messenger_id": "U1", "phone_key": "K1",
+                              "created_at": at(ago(900), 9)}],
+               crm_contacts=[{"row_id": 1, "source": "lead", "phone_key": "K1", "campaign": "Spring Days",
+                              "event_ts": at(ago(10), 9), "loaded_at": at(ago(10), 9)},
+                             {"row_id": 2, "source": "lead", "phone_key": "K1", "campaign": "Owner Night",
+                              "event_ts": at(ago(100), 9), "loaded_at": at(ago(100), 9)}])
+    acts = feed(spark, "activities", [("Owner Night", 2)])
+    msgs = feed(spark, "messenger_tags", [
+        ("U1", "T1", "Owner Night", at(ago(10), 18)),     # same day as the offline lead: offline stays latest
+        ("U1", "T1", "Owner Night", at(ago(50), 9)),
+        ("U1", "T1", "Owner Night", at(ago(60), 9)),
+    ])
+    got = dict(((r["tag_name"], r["tag_value"]) for r in campaign.campaign_tags_with_online(t, DEFAULT, msgs, acts)
+                .collect() if r["tag_name"] != "campaign_90d.top_type"))
+    assert got == {"campaign_latest.type": "offline", "campaign_latest.days_since": "10",
+                   "campaign_90d.count": "4", "campaign_180d.count": "5", "campaign_365d.count": "5",
+                   "campaign_180d.top_type": "online", "campaign_365d.top_type": "online"}
+    top90 = [r["tag_value"] for r in campaign.campaign_tags_with_online(t, DEFAULT, msgs, acts).collect()
+             if r["tag_name"] == "campaign_90d.top_type"]
+    assert top90 == ["online"]
+    offline_only = {(r["tag_name"], r["tag_value"]) for r in campaign.campaign_tags(t, DEFAULT).collect()}
+    assert ("campaign_365d.count", "2") in offline_only and ("campaign_365d.top_type", "offline") in offline_only
