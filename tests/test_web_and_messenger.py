@@ -147,13 +147,10 @@ def test_campaign_tags_count_online_and_offline_together(spark):
         ("U1", "T1", "Owner Night", at(ago(50), 9)),
         ("U1", "T1", "Owner Night", at(ago(60), 9)),
     ])
-    got = dict(((r["tag_name"], r["tag_value"]) for r in campaign.campaign_tags_with_online(t, DEFAULT, msgs, acts)
-                .collect() if r["tag_name"] != "campaign_90d.top_type"))
+    got = {r["tag_name"]: r["tag_value"] for r in campaign.campaign_tags_with_online(t, DEFAULT, msgs, acts).collect()}
     assert got == {"campaign_latest.type": "offline", "campaign_latest.days_since": "10",
                    "campaign_90d.count": "4", "campaign_180d.count": "5", "campaign_365d.count": "5",
-                   "campaign_180d.top_type": "online", "campaign_365d.top_type": "online"}
-    top90 = [r["tag_value"] for r in campaign.campaign_tags_with_online(t, DEFAULT, msgs, acts).collect()
-             if r["tag_name"] == "campaign_90d.top_type"]
-    assert top90 == ["online"]
+                   "campaign_90d.top_type": "online", "campaign_180d.top_type": "online",
+                   "campaign_365d.top_type": "online"}
     offline_only = {(r["tag_name"], r["tag_value"]) for r in campaign.campaign_tags(t, DEFAULT).collect()}
     assert ("campaign_365d.count", "2") in offline_only and ("campaign_365d.top_type", "offline") in offline_only
