@@ -49,10 +49,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set to a fresh temporary folder only if unset."""
+    """The cluster's shared checkpoint folder.
+
+    Only a local session without the setting (a laptop, a test) gets a fresh
+    temporary folder; on a cluster an unset folder is an error, because a
+    machine-local folder is not visible to the other executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="tagloom-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
