@@ -125,3 +125,18 @@ def test_visits_count_first_ten_characters(spark):
                                "dealer string, dept string, plate string, order_no string")
     n = df.select(visit_key().alias("v")).distinct().count()
     assert n == 3
+
+
+def test_average_rank_fraction_per_group_matches_pandas(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["latest", "90d", "365d"]),
+             rng.choice([None, 0.0, -1.5, 2.0 ** rng.randint(-20, 40), float(rng.randint(-3, 3)), 1e15]))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, h string, v double")
+    got = {r["id"]: r["rank_pct"] for r in average_rank_fraction(df, "v", by=["h"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["id", "h", "v"])
+    ranks = pdf.groupby("h")["v"].rank(method="average")
+    counts = pdf.groupby("h")["v"].transform("count")
+    want = dict(zip(pdf["id"], ranks / counts))
+    for i, w in want.items():
+        assert (got[i] is None) if pd.isna(w) else math.isclose(got[i], w, rel_tol=1e-12)
