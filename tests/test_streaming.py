@@ -63,3 +63,22 @@ def test_workshop_stream_keeps_each_row_id_once_across_batches(spark):
     workshop_dedupe.run(stream, staging, ckpt)
     ids = sorted(r["row_id"] for r in workshop_dedupe.staged_lines(spark, staging).collect())
     assert ids == list(range(12))
+
+
+def test_campaign_counts_restored_state_counts_rows_added_after_a_stop(spark):
+    t = tables(spark, people=[{"person_id": i, "pii_token": f"t{i}"} for i in range(7)],
+               phones=[{"pii_token": f"t{i}", "phone_key": f"K{i % 6}"} for i in range(6)],
+               crm_contacts=contacts())
+    rows = sorted(t.crm_contacts.collect(), key=lambda r: r["loaded_at"])
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "source")
+    spark.createDataFrame(rows[:25], t.crm_contacts.schema).coalesce(1).write.parquet(source)
+    stream = campaign_counts.read_stream(spark, source)
+    store, ckpt = os.path.join(root, "store"), os.path.join(root, "ckpt")
+    assert campaign_counts.run(spark, stream, store, ckpt, DEFAULT) >= 1
+    spark.createDataFrame(rows[25:], t.crm_contacts.schema).coalesce(1).write.mode("append").parquet(source)
+    assert campaign_counts.run(spark, stream, store, ckpt, DEFAULT) >= 1
+    got = sorted(tuple(r) for r in campaign_counts.person_counts(
+        t, campaign_counts.current_counts(spark, store)).collect())
+    want = sorted(tuple(r) for r in campaign_counts.batch_person_counts(t, DEFAULT).collect())
+    assert got == want
