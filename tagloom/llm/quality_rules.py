@@ -110,13 +110,12 @@ def thresholds(sketch: DataFrame) -> DataFrame:
     """(lang, source, one threshold per ratio): of the source, else the language, else the whole corpus."""
     own = _limits(sketch, ["lang", "source"], "_own")
     lang = _limits(sketch, ["lang"], "_lang").withColumnRenamed("lang", "_lang")
-    whole = _limits(sketch.withColumn("all", F.lit(1)), ["all"], "_all")
-    joined = (own.withColumn("all", F.lit(1)).join(F.broadcast(whole), "all")
-              .join(lang, F.col("lang").eqNullSafe(F.col("_lang"))))
+    whole = _limits(sketch, [], "_all")
+    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")))
     return joined.select("lang", "source", *[
         F.when(F.col("size_own") >= MIN_GROUP, F.col(f"{name}_own"))
         .when(F.col("size_lang") >= MIN_GROUP, F.col(f"{name}_lang"))
-        .otherwise(F.col(f"{name}_all")).alias(f"max_{name}") for name in MARGINS])
+        .otherwise(whole.select(f"{name}_all").scalar()).alias(f"max_{name}") for name in MARGINS])
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
