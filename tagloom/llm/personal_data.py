@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.text import let, whole_text, with_new_text
+from tagloom.llm.text import let, stored, whole_text, with_new_text
 from tagloom.operators.joins import bounded_broadcast
 
 # Kinds in their order at equal positions. Possessive repeats and the look-behinds only spare
@@ -89,6 +89,7 @@ def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts:
     near = (spans.select("doc_id", "text_hash", "text", F.explode("spans").alias("span"))
             .select("doc_id", "text_hash", F.concat_ws(":", "span.kind", "span.value").alias("value"),
                     _nearby_terms(F.col("text"), F.col("span")).alias("terms")))
+    near = stored(near, "values-nearby")
     document = F.struct("doc_id", "text_hash")
     common = (near.groupBy("value").agg(F.count_distinct(document).alias("n_value"),
                                         F.count_distinct(F.xxhash64("terms")).alias("contexts"))
@@ -99,6 +100,7 @@ def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts:
              .groupBy("value", "n_value", "term")
              .agg(F.count_distinct("document").alias("n_both"), F.count_distinct("context").alias("contexts"))
              .where(F.col("contexts") >= min_contexts))
+    pairs = stored(pairs, "terms-nearby")
     candidates = bounded_broadcast(pairs.select("term").distinct())
     in_documents = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(whole_text()), F.lit(TERM), F.lit(0)))).alias("term"))
