@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -27,48 +28,40 @@ MIN_WORDS = 25
 # A unit ends after a line break, or after punctuation that white space follows.
 UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+(?![\s.!?,;:])[^\n.!?,;:]*)*(?:[.!?,;:]+[^\S\n]*\n?|\n|\Z)")
 
-UNITS = "doc_id long, text_hash long, start int, stop int, n_words int, digest binary"
+LAST_ID = 2**63 - 1  # stands for a null doc_id
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
+def units(text: str) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each unit with words; offsets are code points, units leave no gaps."""
     start = 0
     for found in UNIT.finditer(text):
         word = found.group().lower().split()
         if word:
-            yield start, found.end(), len(word), xxhash.xxh3_128_digest(" ".join(word).encode("utf-8", "replace"))
+            yield start, found.end(), len(word), xxhash.xxh3_64_intdigest(" ".join(word).encode("utf-8")) - 2**63
             start = found.end()
 
 
 def corpus_units(docs: DataFrame) -> DataFrame:
-    """One row per unit of every whole text."""
+    """(doc_id, digest): the different units of every whole text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()),
-                            ("stop", pa.int32()), ("n_words", pa.int32()), ("digest", pa.binary())])
         for batch in batches:
-            rows = []
-            for doc_id, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                rows += [(doc_id, text_hash, *unit) for unit in units(text)]
-                if len(rows) > 100_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                     schema=schema)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                 schema=schema)
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
-                       whole_text().alias("text")).mapInArrow(cut, UNITS)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                own = [{unit[3] for unit in units(text)} for text in part.column(1).to_pylist()]
+                ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in own])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(
+                    [digest for x in own for digest in x], pa.int64())], ["doc_id", "digest"])
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+                       whole_text().alias("text")).mapInArrow(cut, "doc_id long, digest long")
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, units): every document's units that occur earlier, in the corpus or itself."""
+    """(doc_id, digests): for each document the units that an earlier document has too."""
     found = stored(corpus_units(docs), "units")
-    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text_hash", "start")
-    first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("digest", "first"))
-    return (found.join(first, "digest").where(place != F.col("first"))
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set(F.struct("start", "stop", "n_words")).alias("units")))
+    first = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").select("digest", "first"))
+    return (found.join(first, "digest").where(F.col("doc_id") > F.col("first"))
+            .groupBy("doc_id").agg(F.collect_set("digest").alias("digests")))
 
 
 def removable(found: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int]]:
@@ -86,15 +79,21 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(row, cleaned): each row of ``docs`` as a struct, and its text without repeated passages.
 
     ``cleaned`` has text, removed (original start and end of each removed
-    stretch) and n_removed_chars. Null texts count as empty. Rows that repeat
-    both doc_id and text are one occurrence and lose the same passages. A null
-    doc_id ranks last.
+    stretch) and n_removed_chars. Null texts count as empty. Rows that repeat a
+    doc_id count as one document and lose nothing to each other. A null doc_id
+    ranks last.
     """
     @F.pandas_udf("text string, removed array<struct<start: int, stop: int>>, n_removed_chars long")
-    def clean(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def clean(texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, unit in zip(texts, found):
-            spans = [] if unit is None else removable([(u["start"], u["stop"], u["n_words"]) for u in unit], min_words)
+        for text, digests in zip(texts, earlier):
+            seen = set() if digests is None else set(digests.tolist())
+            repeated = []
+            for start, stop, n_words, digest in units(text):
+                if digest in seen:
+                    repeated.append((start, stop, n_words))
+                seen.add(digest)
+            spans = removable(repeated, min_words)
             kept, at = [], 0
             for a, b in spans:
                 kept.append(text[at:a])
@@ -103,10 +102,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                          sum(b - a for a, b in spans)))
         return pd.DataFrame(rows, columns=["text", "removed", "n_removed_chars"])
 
-    again = repeats(docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    packed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
-    joined = packed.join(again, (F.col("hash") == F.col("_hash")) & F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select("row", clean(whole_text(F.col("row.text")), F.col("units")).alias("cleaned"))
+    packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"))
+    joined = packed.join(repeats(docs).withColumnRenamed("doc_id", "_id"), "_id", "left")
+    return joined.select("row", clean(whole_text(F.col("row.text")), F.col("digests")).alias("cleaned"))
 
 
 def clean_documents(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
