@@ -176,7 +176,7 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, stop): ranges of starts whose ``LENGTH``-byte string also starts elsewhere."""
-    found = corpus_runs(texts)
+    found = stored(corpus_runs(texts), "runs")
     cores = (found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
              .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")))
     shared = stored(found.join(cores, "core"), "shared-runs")
