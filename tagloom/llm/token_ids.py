@@ -16,7 +16,7 @@ PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 STARTS_WHITE = re.compile(f"[{WHITE}]+[^{WHITE}]")
 
 CACHED_PIECES = 1_000_000
-JOINED_PIECES = 5_000
+JOINED_PIECES = 500
 
 
 class WordEncoder:
