@@ -1,29 +1,19 @@
-"""Households: people linked by a shared phone key or a shared messenger id.
+"""Households: people linked by a shared phone key or a shared messenger id, over any number of steps.
 
-The links form a bipartite graph of people and shared values; households are
-its connected components. Components are found by label propagation: every
-person starts with their own id as label, each shared value takes the
-smallest label of its people, each person takes the smallest label of their
-values, until no label changes. Every step is a grouped minimum, combined
-map-side, so a value shared by a third of all people is still one small
-aggregate per task; no pairs of people are ever listed. The labels are
-checkpointed every few rounds so the lineage stays short and a lost executor
-recomputes only from the last checkpoint.
+Each person is linked to the smallest person_id that shares one of their
+values, never to all others, so a value that a third of all people share adds
+one link per person. Households are the connected components of these links.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.components import component_roots
 from tagloom.plans.identity import person_keys
-from tagloom.session import shared_dir
 from tagloom.sources.tables import Tables
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
-
 
 def memberships(t: Tables) -> DataFrame:
     """(person_id, link): one row per person and shared value (phone key or messenger id)."""
@@ -34,39 +24,14 @@ def memberships(t: Tables) -> DataFrame:
     return keys.unionByName(messengers).distinct()
 
 
-def connected_labels(members: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(person_id, label): the smallest person_id reachable through shared links.
-
-    Runs rounds of min-label propagation until a round changes no label. The
-    loop count is the graph's diameter in rounds, not a row count.
-    """
-    shared_dir(members.sparkSession)
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("person_id", F.col("person_id").alias("label"))
-    held = []
-    for rnd in range(1, max_rounds + 1):
-        link_label = members.join(labels, "person_id").groupBy("link").agg(F.min("label").alias("label"))
-        offered = members.join(link_label, "link").select("person_id", "label")
-        new = (labels.unionByName(offered).groupBy("person_id").agg(F.min("label").alias("label")))
-        # Each round's labels are computed once: persisted for the change check and the next round,
-        # and written to the shared folder every few rounds to cut the lineage.
-        new = new.checkpoint() if rnd % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "person_id")
-                   .where(F.col("label") < F.col("old")).count())
-        for old in held:
-            old.unpersist()
-        held = [new]
-        labels = new
-        if changed == 0:
-            members.unpersist()
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def shared_phone_households(t: Tables) -> DataFrame:
     """(person_id, household_id, size): household is the smallest person_id of the component."""
-    nodes = t.people.select("person_id").distinct()
-    labels = connected_labels(memberships(t), nodes)
+    members = memberships(t)
+    first = members.groupBy("link").agg(F.min("person_id").alias("first"))
+    roots = component_roots(members.join(first, "link").select("person_id", "first"))
+    labels = (t.people.select("person_id").distinct()
+              .join(roots.withColumnRenamed("node", "person_id"), "person_id", "left")
+              .select("person_id", F.coalesce("root", "person_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select("person_id", F.col("label").alias("household_id"), F.col("size").cast("long").alias("size")))

@@ -45,6 +45,14 @@ def test_chain_of_links_is_one_household(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1), 7: (7, 1)}
 
 
+def test_a_thousand_people_in_one_chain(spark):
+    # Neighbours share a phone key or a messenger id by turns.
+    n = 1000
+    t = tables(spark, people=[{"person_id": i, "pii_token": f"t{i}", "messenger_id": f"L{(i + 1) // 2}"} for i in range(n)],
+               phones=[{"pii_token": f"t{i}", "phone_key": f"K{i // 2}"} for i in range(n)])
+    assert {tuple(r)[1:] for r in shared_phone_households(t).collect()} == {(0, n)}
+
+
 def test_matches_union_find_on_generated_tables(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     con = duckdb.connect()
