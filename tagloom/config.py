@@ -8,7 +8,7 @@ jobs take one ``Settings`` object instead of scattering literals.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 # Car-order statuses that count as a valid sale.
 VALID_SALE_STATUSES = ("ordered", "settled", "allocated", "registered", "approved", "delivered")
@@ -52,13 +52,12 @@ class Settings:
     weekend_share: float = 0.6
     # Tag-name separator between group and item.
     separator: str = "."
-    extra: dict = field(default_factory=dict)
 
     def with_as_of(self, as_of: dt.date | str) -> "Settings":
         """A copy of these settings for another run date."""
         if isinstance(as_of, str):
             as_of = dt.date.fromisoformat(as_of)
-        return Settings(**{**self.__dict__, "as_of": as_of})
+        return replace(self, as_of=as_of)
 
 
 DEFAULT = Settings()

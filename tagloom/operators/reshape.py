@@ -51,8 +51,8 @@ def split_name(tags: DataFrame, sep: str = ".") -> DataFrame:
 
 
 def stamp(tags: DataFrame, run_ts: dt.datetime, job: str) -> DataFrame:
-    """Adds the audit columns: one run time for every row, and the producing job."""
-    ts = F.lit(run_ts).cast("timestamp")
+    """Adds the audit columns: one run time for every row, read in the session's zone, and the producing job."""
+    ts = F.lit(run_ts.isoformat(" ")).cast("timestamp")
     return tags.withColumns({"created_at": ts, "updated_at": ts, "created_by": F.lit(job)})
 
 

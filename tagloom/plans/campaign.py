@@ -31,13 +31,17 @@ ACTIVITY_WORD = "活動"
 def participations(t: Tables, s: Settings, contacts: DataFrame | None = None) -> DataFrame:
     """Per participation: row_id, phone_key, campaign, type, event_date, age (0..history days)."""
     if contacts is None:
-        return t.derived(("participations", s.as_of), lambda: _participations(t.crm_contacts, s))
+        return t.derived(("participations", s), lambda: _participations(t.crm_contacts, s))
     return _participations(contacts, s)
 
 
+def all_participations(contacts: DataFrame) -> DataFrame:
+    """Leads of any date that name a campaign and have a phone key."""
+    return contacts.where((F.col("source") == "lead") & F.col("phone_key").isNotNull() & F.col("campaign").isNotNull())
+
+
 def _participations(c: DataFrame, s: Settings) -> DataFrame:
-    return (c.where(recent_timestamps("event_ts", s.as_of, s.history_days))
-            .where((F.col("source") == "lead") & F.col("phone_key").isNotNull() & F.col("campaign").isNotNull())
+    return (all_participations(c.where(recent_timestamps("event_ts", s.as_of, s.history_days)))
             .select("row_id", "phone_key", "campaign", F.lit(OFFLINE).alias("type"),
                     F.to_date("event_ts").alias("event_date"),
                     age_days("event_ts", s.as_of).alias("age")))
@@ -115,12 +119,12 @@ def campaign_tags(t: Tables, s: Settings, contacts: DataFrame | None = None,
 
 def changed_keys(t: Tables, since: dt.datetime) -> DataFrame:
     """Phone keys of CRM rows loaded after ``since``."""
-    return (t.crm_contacts.where((F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
+    return (t.crm_contacts.where((F.col("loaded_at") > F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
                                  & F.col("phone_key").isNotNull())
             .select("phone_key").distinct())
 
 
-def online_participations(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+def online_participations(t: Tables, s: Settings) -> DataFrame:
     """Per online participation: phone_key, messenger_id, campaign, type, event_date, age.
 
     A messenger tag (messenger_id, tag_id, tag_name, tagged_at) counts when it
@@ -132,11 +136,11 @@ def online_participations(t: Tables, s: Settings, messenger_tags: DataFrame, act
     bound. The once-per-day step is an aggregate, so a user with a third of all
     tags is combined map-side before the shuffle.
     """
-    tags = (messenger_tags
+    tags = (t.messenger_tags
             .where(recent_timestamps("tagged_at", s.as_of, s.history_days)
                    & F.col("tag_name").isNotNull() & F.col("messenger_id").isNotNull())
             .select("messenger_id", "tag_name", "tagged_at"))
-    listed = (activities.where(F.col("activity").isNotNull())
+    listed = (t.activities.where(F.col("activity").isNotNull())
               .select(F.col("activity").alias("tag_name")).distinct()
               .withColumn("_listed", F.lit(True)))
     tags = tags.join(bounded_broadcast(listed), "tag_name", "left")
@@ -150,13 +154,12 @@ def online_participations(t: Tables, s: Settings, messenger_tags: DataFrame, act
         "event_date", age_days("tagged_at", s.as_of).alias("age"))
 
 
-def campaign_online_events(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+def campaign_online_events(t: Tables, s: Settings) -> DataFrame:
     """One row per online participation and person holding its phone key."""
-    return (attach_owners(online_participations(t, s, messenger_tags, activities), owners(t))
+    return (attach_owners(online_participations(t, s), owners(t))
             .select("person_id", "messenger_id", "campaign", "type", "event_date", "age"))
 
 
-def campaign_tags_with_online(t: Tables, s: Settings, messenger_tags: DataFrame,
-                              activities: DataFrame) -> DataFrame:
+def campaign_tags_with_online(t: Tables, s: Settings) -> DataFrame:
     """Campaign tags over offline leads and online messenger participations together."""
-    return campaign_tags(t, s, online=online_participations(t, s, messenger_tags, activities))
+    return campaign_tags(t, s, online=online_participations(t, s))

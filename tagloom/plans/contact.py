@@ -36,7 +36,7 @@ def contacts(t: Tables, s: Settings) -> DataFrame:
     'lead', 'test drive' or the case category. Only leads keep a channel and
     cases have no site.
     """
-    return t.derived(("contacts", s.as_of, s.history_days), lambda: _contacts(t, s))
+    return t.derived(("contacts", s), lambda: _contacts(t, s))
 
 
 def _contacts(t: Tables, s: Settings) -> DataFrame:

@@ -84,7 +84,7 @@ def plate_keys(t: Tables) -> DataFrame:
 def settled_visit_days(t: Tables, s: Settings, days: int | None = None) -> DataFrame:
     """Visit-days of settled lines in the trailing window, shared by every job of one set of tables."""
     days = s.history_days if days is None else days
-    return t.derived(("settled_visit_days", s.as_of, days), lambda: visit_days(recent_lines(t, s, True, days)))
+    return t.derived(("settled_visit_days", s, days), lambda: visit_days(recent_lines(t, s, True, days)))
 
 
 def key_year_totals(t: Tables, s: Settings, windows: tuple = (("365d", 365),)) -> DataFrame:

@@ -27,7 +27,7 @@ OLD_MULTIPLIER = 0.5
 
 def net_units(t: Tables, s: Settings) -> DataFrame:
     """(phone, project, ordered, cancelled, net) for every pair with a paid order."""
-    return t.derived(("net_units", s.preorder_unit_price), lambda: _net_units(t, s))
+    return t.derived(("net_units", s), lambda: _net_units(t, s))
 
 
 def _net_units(t: Tables, s: Settings) -> DataFrame:
@@ -47,7 +47,7 @@ def _net_units(t: Tables, s: Settings) -> DataFrame:
 
 def phone_status(t: Tables, s: Settings) -> DataFrame:
     """(phone, holder, ever_ordered) per phone with a paid order."""
-    return t.derived(("phone_status", s.preorder_unit_price), lambda: net_units(t, s).groupBy("phone").agg(
+    return t.derived(("phone_status", s), lambda: net_units(t, s).groupBy("phone").agg(
         F.bool_or(F.col("net") > 0).alias("holder"), F.bool_or(F.col("ordered") >= 1).alias("ever_ordered")))
 
 
@@ -66,7 +66,7 @@ def holders(t: Tables, s: Settings) -> DataFrame:
     def build():
         held = phone_status(t, s).where("holder").select("phone")
         return person_keys(t).where(F.col("phone").isNotNull()).join(held, "phone").select("person_id", "phone_key")
-    return t.derived(("holders", s.preorder_unit_price), build)
+    return t.derived(("holders", s), build)
 
 
 def preorder_status(t: Tables, s: Settings) -> DataFrame:
@@ -82,7 +82,7 @@ def preorder_status(t: Tables, s: Settings) -> DataFrame:
 
 def _holder_accounts(t: Tables, s: Settings) -> DataFrame:
     accounts = t.web_accounts.where(F.col("phone_key").isNotNull())
-    return t.derived(("holder_accounts", s.preorder_unit_price),
+    return t.derived(("holder_accounts", s),
                      lambda: holders(t, s).join(accounts, "phone_key", "left"))
 
 
@@ -120,33 +120,32 @@ def activity_score(t: Tables, s: Settings) -> DataFrame:
     return holders(t, s).select("person_id").distinct().join(per_person, "person_id", "left")
 
 
-def _message_points(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
-    """(person_id, pts) per listed messenger activity of a holder, once per person and tag id.
+def _message_points(t: Tables, s: Settings) -> DataFrame:
+    """(person_id, pts) per listed messenger activity that a holder was tagged with, once per person and tag.
 
-    The activity's weight comes from the list (the largest, if a name is
-    listed twice) and is decayed by the age of the person's first tagging.
+    Weight and date come from the activity list, so tagging someone late or
+    again changes nothing. Of a name listed twice, the larger weight counts.
     """
-    listed = (activities.where(F.col("activity").isNotNull() & F.col("weight").isNotNull())
-              .groupBy("activity").agg(F.max("weight").cast("double").alias("w")))
-    tags = (messenger_tags.where(F.col("messenger_id").isNotNull() & F.col("tag_name").isNotNull())
-            .join(bounded_broadcast(listed), F.col("tag_name") == F.col("activity"))
-            .select("messenger_id", "tag_id", "tagged_at", "w"))
+    listed = (t.activities.where(F.col("activity").isNotNull() & F.col("weight").isNotNull())
+              .groupBy("activity").agg(F.max(F.struct("weight", "held_on")).alias("_a"))
+              .select(F.col("activity").alias("tag_name"), F.col("_a.weight").cast("double").alias("w"), "_a.held_on"))
+    tags = (t.messenger_tags.where(F.col("messenger_id").isNotNull())
+            .select("messenger_id", "tag_id", "tag_name").distinct()
+            .join(bounded_broadcast(listed), "tag_name"))
     acc = (_holder_accounts(t, s).where(F.col("messenger_id").isNotNull())
            .select("person_id", "messenger_id").distinct())
-    first = (acc.join(tags, "messenger_id")
-             .groupBy("person_id", "tag_id")
-             .agg(F.min_by(F.struct("w", "tagged_at"), F.struct("tagged_at", "w")).alias("_f")))
-    return first.select("person_id", (F.col("_f.w") * _multiplier(age_days("_f.tagged_at", s.as_of))).alias("pts"))
+    once = acc.join(tags, "messenger_id").select("person_id", "tag_id", "tag_name", "w", "held_on").distinct()
+    return once.select("person_id", (F.col("w") * _multiplier(age_days("held_on", s.as_of))).alias("pts"))
 
 
-def message_score(t: Tables, s: Settings, messenger_tags: DataFrame, activities: DataFrame) -> DataFrame:
+def message_score(t: Tables, s: Settings) -> DataFrame:
     """(person_id, collectible_score, message_score, score) per holder.
 
     ``score`` adds decayed listed messenger activities to the collectible
     score; each part, and the total, is null for a holder without such events.
     """
     pts = (_collectible_points(t, s).select("person_id", "pts", F.lit(None).cast("double").alias("mpts"))
-           .unionByName(_message_points(t, s, messenger_tags, activities)
+           .unionByName(_message_points(t, s)
                         .select("person_id", F.lit(None).cast("double").alias("pts"), F.col("pts").alias("mpts"))))
     per_person = pts.groupBy("person_id").agg(
         F.sum("pts").alias("collectible_score"), F.sum("mpts").alias("message_score"))

@@ -209,9 +209,16 @@ def profile_usage_recent(t: Tables, s: Settings) -> DataFrame:
         F.avg((F.col("odometer") - F.col("_po")) / F.col("_days")).alias("km_per_day"))
 
 
-def repurchase_gap(t: Tables, s: Settings) -> DataFrame:
-    """(person_id, gap_days): own mean gap between delivery dates, else their value class's mean."""
-    own = mean_gap_days(_vehicles_by_key(t), ["phone_key"], "delivered_on").select("phone_key", "dates", "gap_days")
+def repurchase_gap(t: Tables, s: Settings, excluded: DataFrame | None = None) -> DataFrame:
+    """(person_id, gap_days): own mean gap between delivery dates, else their value class's mean.
+
+    ``excluded`` lists phone keys (column ``phone_key``) of companies and dealers: their cars give
+    no gap, neither to them nor to the mean of their class.
+    """
+    vehicles = _vehicles_by_key(t)
+    if excluded is not None:
+        vehicles = vehicles.join(excluded.select("phone_key"), "phone_key", "left_anti")
+    own = mean_gap_days(vehicles, ["phone_key"], "delivered_on").select("phone_key", "dates", "gap_days")
     people_own = owners(t).join(own, "phone_key", "left")
     classes = value.grades(t, s).select("person_id", "value_class")
     rows = people_own.join(classes, "person_id", "left")
@@ -223,8 +230,8 @@ def repurchase_gap(t: Tables, s: Settings) -> DataFrame:
             .where(F.col("gap_days").isNotNull()))
 
 
-def profile_repurchase_gap(t: Tables, s: Settings) -> DataFrame:
-    return repurchase_gap(t, s).select("person_id", "gap_days")
+def profile_repurchase_gap(t: Tables, s: Settings, excluded: DataFrame | None = None) -> DataFrame:
+    return repurchase_gap(t, s, excluded).select("person_id", "gap_days")
 
 
 def maturity(t: Tables, s: Settings) -> DataFrame:
@@ -232,7 +239,9 @@ def maturity(t: Tables, s: Settings) -> DataFrame:
     newest = _vehicles_by_key(t).groupBy("phone_key").agg(F.max("delivered_on").alias("newest"))
     age = (years_hundredths(age_days("newest", s.as_of)).cast("double") / F.lit(100.0))
     gap = repurchase_gap(t, s)
-    score = F.round(F.try_divide(F.lit(100.0) * F.col("age_years"), F.col("gap_days") / F.lit(365.25)), 1)
+    # As a decimal, so that a tie such as 28.75 isn't a little less and rounds up.
+    exact = F.try_divide(F.lit(100.0) * F.col("age_years"), F.col("gap_days") / F.lit(365.25)).cast("decimal(30,9)")
+    score = F.round(exact, 1).cast("double")
     scored = (gap.join(newest.select("phone_key", age.alias("age_years")), "phone_key")
               .select("person_id", score.alias("score")).where(F.col("score").isNotNull()))
     level = F.when(F.col("score") <= 80, "low").when(F.col("score") <= 120, "mid").otherwise("high")

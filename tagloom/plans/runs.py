@@ -19,7 +19,7 @@ from tagloom.config import Settings
 from tagloom.operators.joins import bounded_broadcast
 from tagloom.operators.reshape import clean, split_name, stamp
 from tagloom.operators.reuse import Reuse
-from tagloom.plans import campaign, contact, profile, spend
+from tagloom.plans import campaign, contact, profile, spend, web
 from tagloom.plans.identity import person_accounts
 from tagloom.schemas import TAG_ROWS
 from tagloom.sinks.tag_store import TagStore
@@ -31,7 +31,10 @@ FAMILIES: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "spend": spend.spend_tags,
     "contact": contact.contact_tags,
     "campaign": campaign.campaign_tags,
+    "web": web.web_tags,
 }
+# The families of the regular run.
+SCHEDULED = ("profile", "spend", "contact", "campaign")
 
 
 def default_run_ts(s: Settings) -> dt.datetime:
@@ -80,7 +83,7 @@ class FamilyRunError(RuntimeError):
 
 
 def run_all_families(t: Tables, s: Settings, store: TagStore, run_ts: dt.datetime | None = None,
-                     families: tuple[str, ...] = tuple(FAMILIES)) -> dict[str, int]:
+                     families: tuple[str, ...] = SCHEDULED) -> dict[str, int]:
     """Runs every family for one as_of and run_ts. A failed family leaves its prefixes as they were;
     the others are still published, and the failures are raised together at the end."""
     run_ts = default_run_ts(s) if run_ts is None else run_ts

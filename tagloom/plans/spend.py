@@ -17,7 +17,6 @@ from tagloom.config import LATEST, Settings
 from tagloom.functions.columns import fixed, int_text, money_text, present, right_closed_band
 from tagloom.operators.distribution import average_rank_fraction, exact_quantiles
 from tagloom.operators.joins import attach_owners, lookup
-from tagloom.operators.reuse import NO_REUSE, Reuse
 from tagloom.operators.windows import horizon_labels, latest_per_key
 from tagloom.plans import facts
 from tagloom.plans.identity import owners
@@ -64,14 +63,13 @@ def spend_last_visit(t: Tables, s: Settings) -> DataFrame:
 class SpendFacts:
     """The shared inputs of every spend tag, built once per run."""
 
-    def __init__(self, t: Tables, s: Settings, reuse: Reuse = NO_REUSE):
-        self.t, self.s, self.reuse = t, s, reuse
+    def __init__(self, t: Tables, s: Settings):
+        self.t, self.s = t, s
         self.vehicles = t.derived("listed_vehicles", lambda: listed_vehicles(t))
         self.orders = facts.valid_orders(t, s)
         self.lines = facts.recent_lines(t, s, True)
         self.visit_days = facts.settled_visit_days(t, s)
         self.last = last_visits(self.visit_days)
-        self._tx = self._latest = self._totals = self._amounts = None
 
     def sales_tx(self) -> DataFrame:
         return (self.orders.join(self.vehicles, "plate")
@@ -86,7 +84,9 @@ class SpendFacts:
         else:
             base = self.visit_days.select(F.col("first_row_id").alias("row_id"), "plate", "dealer", "dept",
                                           "event_date", "age")
-        return (base.join(self.vehicles, "plate").join(self.last.select("plate", "amount"), "plate")
+        # One plate may hold a tenth of all lines: they meet a single join by plate, which Spark can split.
+        plates = self.vehicles.join(self.last.select("plate", "amount"), "plate")
+        return (base.join(plates, "plate")
                 .select("row_id", "plate", "phone_key", F.lit(SERVICE).alias("type"), "dealer", "dept",
                         "event_date", "age", "amount", F.col("vehicle_model").alias("model_code"),
                         F.lit(None).cast("string").alias("payment"), "exterior", "interior"))
@@ -94,19 +94,17 @@ class SpendFacts:
     def tx(self, per_line: bool = False) -> DataFrame:
         if per_line:
             return self.sales_tx().unionByName(self.service_tx(True))
-        if self._tx is None:
-            self._tx = self.reuse(self.sales_tx().unionByName(self.service_tx(False)))
-        return self._tx
+        return self.t.derived(("spend_tx", self.s), lambda: self.sales_tx().unionByName(self.service_tx(False)))
 
     def latest(self) -> DataFrame:
         """Each vehicle's latest transaction: latest date, a sale before a service, then lowest row_id."""
-        if self._latest is None:
+        def build() -> DataFrame:
             tx = self.tx()
             rank = F.when(F.col("type") == NEW_CAR, F.lit(TYPE_RANK[NEW_CAR])).otherwise(
                 F.lit(TYPE_RANK[SERVICE]))
             payload = [c for c in tx.columns if c != "plate"]
-            self._latest = self.reuse(latest_per_key(tx, ["plate"], [F.col("age"), rank, F.col("row_id")], payload))
-        return self._latest
+            return latest_per_key(tx, ["plate"], [F.col("age"), rank, F.col("row_id")], payload)
+        return self.t.derived(("spend_latest", self.s), build)
 
     def by_horizon(self) -> DataFrame:
         tx = self.tx()
@@ -117,8 +115,9 @@ class SpendFacts:
     def amounts(self) -> DataFrame:
         """(plate, phone_key, h, amount): latest amount per vehicle; per window one per sale and one
         per vehicle with its summed settled line amounts."""
-        if self._amounts is not None:
-            return self._amounts
+        return self.t.derived(("spend_amounts", self.s), self._amounts)
+
+    def _amounts(self) -> DataFrame:
         windows = self.s.spend_windows
         latest = self.latest().select("plate", "phone_key", F.lit(LATEST).alias("h"), "amount")
         sales = (self.sales_tx().select("plate", "phone_key", "amount",
@@ -134,23 +133,12 @@ class SpendFacts:
                        F.struct(F.lit(label).alias("h"), F.col(f"a{i}").alias("amount"), F.col(f"in{i}").alias("_in"))
                        for i, (label, _) in enumerate(windows)])))
                    .where(F.col("_in")).drop("_in"))
-        self._amounts = self.reuse(latest.unionByName(sales).unionByName(service))
-        return self._amounts
+        return latest.unionByName(sales).unionByName(service)
 
     def totals(self) -> DataFrame:
         """(phone_key, h, m, f) per trailing window for keys with a transaction in the longest window."""
-        if self._totals is not None:
-            return self._totals
-        longest = self.s.spend_windows[-1][0]
-        totals = facts.key_year_totals(self.t, self.s, self.s.spend_windows) \
-            .withColumnRenamed("window", "h")
-        active = totals.where(F.col("h") == longest).select("phone_key")
-        grid = active.select("phone_key", F.explode(
-            F.array(*[F.lit(lab) for lab, _ in self.s.spend_windows])).alias("h"))
-        self._totals = self.reuse(grid.join(totals, ["phone_key", "h"], "left")
-                                  .select("phone_key", "h", F.coalesce("m", F.lit(0)).alias("m"),
-                                          F.coalesce("f", F.lit(0)).alias("f")))
-        return self._totals
+        return self.t.derived(("spend_totals", self.s), lambda: facts.key_year_totals(
+            self.t, self.s, self.s.spend_windows).withColumnRenamed("window", "h"))
 
 
 def _pairs(df: DataFrame, items: dict[str, Column]) -> DataFrame:
@@ -251,18 +239,14 @@ def spend_model(t, s): return to_people(categorical_key_tags(SpendFacts(t, s), C
 def spend_colour(t, s): return to_people(categorical_key_tags(SpendFacts(t, s), CATEGORICAL["colour"]), t)
 def spend_latest(t, s): return to_people(latest_amount_key_tags(SpendFacts(t, s)), t)
 def spend_totals(t, s): return to_people(totals_key_tags(SpendFacts(t, s)), t)
-def spend_power(t, s, reuse: Reuse = NO_REUSE): return _power_people(SpendFacts(t, s, reuse))
-def spend_percentile(t, s, reuse: Reuse = NO_REUSE): return to_people(percentile_key_tags(SpendFacts(t, s, reuse)), t)
+def spend_power(t, s): return to_people(power_key_tags(SpendFacts(t, s)), t)
+def spend_percentile(t, s): return to_people(percentile_key_tags(SpendFacts(t, s)), t)
 def spend_band(t, s): return to_people(band_key_tags(SpendFacts(t, s)), t)
 
 
-def _power_people(sf: SpendFacts) -> DataFrame:
-    return to_people(power_key_tags(sf), sf.t)
-
-
-def spend_tags(t: Tables, s: Settings, reuse: Reuse = NO_REUSE) -> DataFrame:
+def spend_tags(t: Tables, s: Settings) -> DataFrame:
     """All spend tag rows per person, sharing one set of spend inputs."""
-    sf = SpendFacts(t, s, reuse)
+    sf = SpendFacts(t, s)
     items = tuple(i for group in CATEGORICAL.values() for i in group)
     key_tags = (categorical_key_tags(sf, items)
                 .unionByName(latest_amount_key_tags(sf))

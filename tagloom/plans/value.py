@@ -33,7 +33,7 @@ def annual_value(t: Tables, s: Settings) -> DataFrame:
                 .select("person_id", "phone_key",
                         F.coalesce("m", F.lit(0)).cast("long").alias("m"),
                         F.coalesce("f", F.lit(0)).cast("long").alias("f")))
-    return t.derived(("annual_value", s.as_of), build)
+    return t.derived(("annual_value", s), build)
 
 
 def annual_quartiles(av: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def grades(t: Tables, s: Settings) -> DataFrame:
             contribution_level(m, F.col("p25_m"), F.col("p75_m")).alias("contribution"),
             loyalty_level(m, f, F.col("p25_m"), F.col("p75_m"), F.col("p25_f"), F.col("p75_f")).alias("loyalty"),
             value_class_code(m, f).alias("value_class"))
-    return t.derived(("grades", s.as_of), build)
+    return t.derived(("grades", s), build)
 
 
 def _tag(df: DataFrame, name: str, col: str) -> DataFrame:

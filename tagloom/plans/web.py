@@ -1,23 +1,17 @@
-"""Browsing tags from a web log: device types, favourite weekdays and hours.
+"""Browsing tags from the website's log: device types, favourite weekdays and hours.
 
-A web log row is one page view: a hashed visitor id, the time of the view and
-the device type. A hash map turns visitor ids into phone keys; tags are then
-computed per phone key and attached to every person holding the key, like
-every other family. Times are read as UTC wall-clock times: a zone-less
-timestamp is taken as UTC, a zoned one is converted to UTC first.
-
-These tags are dormant in the scheduled runs (their feed has ended), but the
-jobs stay runnable for any log with the declared columns.
+A page view belongs to everyone who holds its visitor's phone key. Views are
+counted per visitor before the visitor is looked up, so a showroom kiosk with a
+large share of the log is a few rows in the join. Times are UTC without a zone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from tagloom.functions.columns import decode, present
-from tagloom.operators.windows import top_k_frequent
+from tagloom.config import Settings
+from tagloom.functions.columns import decode
 from tagloom.plans.keyed import to_people
 from tagloom.sources.tables import Tables
 
@@ -35,65 +29,55 @@ WEEKDAY_NAMES = {
 TOP_K = 3
 
 
-def utc_wall_clock(df: DataFrame, col: str) -> Column:
-    """``col`` as a zone-less UTC timestamp: unchanged if zone-less, converted if zoned."""
-    if isinstance(df.schema[col].dataType, TimestampType):
-        return F.convert_timezone(None, F.lit("UTC"), F.col(col).cast("timestamp_ntz"))
-    return F.col(col)
-
-
 def hour_slot(ts: Column) -> Column:
     """The one-hour slot of a time as text, ``00:00-01:00`` to ``23:00-24:00``; null for a null time."""
     h = F.hour(ts)
     return F.when(ts.isNotNull(), F.format_string("%02d:00-%02d:00", h, h + F.lit(1)))
 
 
-def key_views(web_log: DataFrame, hash_map: DataFrame) -> DataFrame:
-    """(phone_key, viewed_at UTC, device) per page view whose visitor maps to a phone key.
+def _counts(t: Tables, s: Settings, values: dict[str, Column]) -> DataFrame:
+    """(phone_key, tag_name, tag_value, n): views up to the run date per key and value, from one pass over the log."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("tag_name"), value.alias("tag_value"))
+                      for name, value in values.items()])
+    per_visitor = (t.page_views
+                   .where(F.col("visitor_id").isNotNull() & (F.to_date("viewed_at") <= F.lit(s.as_of)))
+                   .select("visitor_id", F.inline(pairs)).where(F.col("tag_value").isNotNull())
+                   .groupBy("visitor_id", "tag_name", "tag_value").agg(F.count(F.lit(1)).alias("n")))
+    keys = t.visitor_keys.where(F.col("phone_key").isNotNull()).select("visitor_id", "phone_key").distinct()
+    return (per_visitor.join(keys, "visitor_id").groupBy("phone_key", "tag_name", "tag_value")
+            .agg(F.sum("n").alias("n")))
 
-    The hash map is made distinct per (visitor, phone_key) first, so a repeated
-    map row never doubles a view. It grows with the people, so the join is a
-    shuffle join that adaptive execution may turn into a broadcast at run time.
-    """
-    views = web_log.where(F.col("visitor").isNotNull()).select(
-        "visitor", utc_wall_clock(web_log, "viewed_at").alias("viewed_at"), "device")
-    ids = hash_map.where(F.col("visitor").isNotNull() & F.col("phone_key").isNotNull()) \
-        .select("visitor", "phone_key").distinct()
-    return views.join(ids, "visitor").select("phone_key", "viewed_at", "device")
 
+def _values(*names: str) -> dict[str, Column]:
+    every = {"web.device": F.col("device"),
+             "web.top_weekday": decode(F.date_format("viewed_at", "EEEE"), WEEKDAY_NAMES),
+             "web.top_hour": hour_slot(F.col("viewed_at"))}
+    return {name: every[name] for name in names}
 
-def web_devices(t: Tables, web_log: DataFrame, hash_map: DataFrame) -> DataFrame:
-    """web.device: every device type a person's phone key browsed with."""
-    kv = key_views(web_log, hash_map)
-    key_tags = kv.select("phone_key", F.lit("web.device").alias("tag_name"), F.trim("device").alias("tag_value"))
-    return to_people(key_tags, t)
 
+def _tags(t: Tables, s: Settings, *names: str) -> DataFrame:
+    """Every device of a key, and its TOP_K most frequent weekdays and hours, ties to the smaller label."""
+    ranked = Window.partitionBy("phone_key", "tag_name").orderBy(F.col("n").desc(), "tag_value")
+    top = (_counts(t, s, _values(*names)).withColumn("_place", F.row_number().over(ranked))
+           .where((F.col("tag_name") == "web.device") | (F.col("_place") <= TOP_K)))
+    return to_people(top.select("phone_key", "tag_name", "tag_value"), t)
 
-def _top_tags(kv: DataFrame, value: Column, tag_name: str) -> DataFrame:
-    """The TOP_K most frequent values per key, ties to the smaller value, as tag rows."""
-    counted = kv.select("phone_key", value.alias("v"))
-    top = top_k_frequent(counted, ["phone_key"], "v", TOP_K)
-    return top.select("phone_key", F.lit(tag_name).alias("tag_name"), F.col("v").alias("tag_value"))
 
+def web_devices(t: Tables, s: Settings) -> DataFrame:
+    """web.device: every device type a person's phone key browsed with, as logged."""
+    return _tags(t, s, "web.device")
 
-def web_top_weekdays(t: Tables, web_log: DataFrame, hash_map: DataFrame) -> DataFrame:
+
+def web_top_weekdays(t: Tables, s: Settings) -> DataFrame:
     """web.top_weekday: the three weekdays (localised names) with the most views per person."""
-    kv = key_views(web_log, hash_map)
-    day = decode(F.date_format("viewed_at", "EEEE"), WEEKDAY_NAMES)
-    return to_people(_top_tags(kv, day, "web.top_weekday"), t)
+    return _tags(t, s, "web.top_weekday")
 
 
-def web_top_hours(t: Tables, web_log: DataFrame, hash_map: DataFrame) -> DataFrame:
+def web_top_hours(t: Tables, s: Settings) -> DataFrame:
     """web.top_hour: the three one-hour slots with the most views per person."""
-    kv = key_views(web_log, hash_map)
-    return to_people(_top_tags(kv, hour_slot(F.col("viewed_at")), "web.top_hour"), t)
-
-
-def web_tags(t: Tables, web_log: DataFrame, hash_map: DataFrame) -> DataFrame:
-    """All web tag rows per person (device, top weekdays, top hours) from one join of log and map."""
-    kv = key_views(web_log, hash_map)
-    devices = kv.select("phone_key", F.lit("web.device").alias("tag_name"), F.trim("device").alias("tag_value"))
-    day = decode(F.date_format("viewed_at", "EEEE"), WEEKDAY_NAMES)
-    tops = _top_tags(kv, day, "web.top_weekday").unionByName(
-        _top_tags(kv, hour_slot(F.col("viewed_at")), "web.top_hour"))
-    return to_people(devices.where(present(F.col("tag_value"))).unionByName(tops), t)
+    return _tags(t, s, "web.top_hour")
+
+
+def web_tags(t: Tables, s: Settings) -> DataFrame:
+    """All web tag rows per person."""
+    return _tags(t, s, "web.device", "web.top_weekday", "web.top_hour")

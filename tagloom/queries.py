@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
-from tagloom.operators.reuse import Reuse
 from tagloom.plans import (campaign, contact, households, identity, preorder, profile, quality, refresh, runs,
-                           spend, value)
+                           spend, value, web)
 from tagloom.schemas import TAG_ROWS
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
@@ -209,7 +208,7 @@ def spend_totals(spark: SparkSession, base: str, settings: Settings = DEFAULT) -
 
 
 def spend_power(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
-    return spend.spend_power(_t(spark, base), settings, Reuse())
+    return spend.spend_power(_t(spark, base), settings)
 
 
 def spend_site(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -229,7 +228,7 @@ def spend_colour(spark: SparkSession, base: str, settings: Settings = DEFAULT) -
 
 
 def spend_percentile(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
-    return spend.spend_percentile(_t(spark, base), settings, Reuse())
+    return spend.spend_percentile(_t(spark, base), settings)
 
 
 def spend_band(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -310,3 +309,27 @@ def campaign_incremental_refresh(spark: SparkSession, base: str, settings: Setti
     refresh.refresh_campaign_tags(_t(spark, base), settings, store, f"{root}/state", last_run_ts)
     stored = store.read(TAG_ROWS).where(F.col("created_by") == refresh.JOB)
     return stored.select("person_id", "tag_name", "tag_value").distinct()
+
+
+def web_devices(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return web.web_devices(_t(spark, base), settings)
+
+
+def web_top_weekdays(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return web.web_top_weekdays(_t(spark, base), settings)
+
+
+def web_top_hours(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return web.web_top_hours(_t(spark, base), settings)
+
+
+def campaign_online_events(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_online_events(_t(spark, base), settings)
+
+
+def campaign_tags_with_online(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return campaign.campaign_tags_with_online(_t(spark, base), settings)
+
+
+def preorder_message_score(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    return preorder.message_score(_t(spark, base), settings)

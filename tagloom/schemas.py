@@ -85,11 +85,10 @@ TAG_CATALOGUE = _schema(
     ("tag_id", S), ("tag_name", S), ("family", S), ("brand", S), ("retired_at", TS),
 )
 
-# Side lists kept by hand (dormant web and messenger feeds).
-WEB_LOG = _schema(("visitor_hash", S), ("device", S), ("ts", TS))
-HASH_MAP = _schema(("visitor_hash", S), ("phone_key", S))
-MESSENGER_TAGS = _schema(("messenger_id", S), ("activity_id", S), ("activity", S), ("event_date", D))
-ACTIVITY_WEIGHTS = _schema(("activity", S), ("held_on", D), ("weight", F))
+PAGE_VIEWS = _schema(("view_id", L), ("visitor_id", S), ("viewed_at", TS), ("device", S))
+VISITOR_KEYS = _schema(("visitor_id", S), ("phone_key", S))
+MESSENGER_TAGS = _schema(("messenger_id", S), ("tag_id", S), ("tag_name", S), ("tagged_at", TS))
+ACTIVITIES = _schema(("activity", S), ("weight", I), ("held_on", D))
 
 TABLES = {
     "people": PEOPLE,
@@ -104,6 +103,10 @@ TABLES = {
     "car_models": CAR_MODELS,
     "dealer_sites": DEALER_SITES,
     "tag_catalogue": TAG_CATALOGUE,
+    "page_views": PAGE_VIEWS,
+    "visitor_keys": VISITOR_KEYS,
+    "messenger_tags": MESSENGER_TAGS,
+    "activities": ACTIVITIES,
 }
 
 # The long tag layout every family run publishes.
@@ -120,17 +123,3 @@ TAG_ROWS = StructType([
     StructField("updated_at", TimestampType(), True),
     StructField("created_by", S, True),
 ])
-
-# Feeds of the dormant web and messenger tags. They are not part of the
-# scheduled inputs; a caller who has them passes them as DataFrames.
-WEB_LOG = _schema(("visitor", S), ("viewed_at", TS), ("device", S))
-HASH_MAP = _schema(("visitor", S), ("phone_key", S))
-MESSENGER_TAGS = _schema(("messenger_id", S), ("tag_id", S), ("tag_name", S), ("tagged_at", TS))
-ACTIVITIES = _schema(("activity", S), ("weight", I))
-
-FEEDS = {
-    "web_log": WEB_LOG,
-    "hash_map": HASH_MAP,
-    "messenger_tags": MESSENGER_TAGS,
-    "activities": ACTIVITIES,
-}

@@ -17,7 +17,7 @@ def sheet_rules() -> tuple[tuple[str, Column], ...]:
     first failing rule names the reason a row is quarantined."""
     return (
         ("sheet", F.coalesce(F.col("sheet").isin("order", "cancel"), F.lit(False))),
-        ("phone", F.coalesce(F.col("phone").rlike("^[0-9]{10}$"), F.lit(False))),
+        ("phone", F.coalesce(F.col("phone").rlike(r"\A[0-9]{10}\z"), F.lit(False))),
         ("project", F.col("project").isNotNull()),
         ("amount", F.coalesce(F.col("amount") > 0, F.lit(False))),
         ("wave", (F.col("sheet") != "order") | F.col("wave").isNotNull()),

@@ -50,8 +50,8 @@ def recent_timestamps(ts_col: str, as_of: dt.date, days: int) -> Column:
     ``date(ts)`` lies in ``[as_of - days, as_of]`` exactly when ``ts`` lies in
     ``[as_of - days 00:00, as_of + 1 day 00:00)``; the range form is pushed down.
     """
-    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    # Dates, not Python datetimes: those would be read in the clock zone of the machine that plans the job.
+    start, end = as_of - dt.timedelta(days=days), as_of + dt.timedelta(days=1)
     c = F.col(ts_col)
     return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
 

@@ -1,37 +1,38 @@
 """Yearly campaign participation counts kept current while CRM rows arrive as a stream.
 
-Participations are filtered from the CRM stream and counted per phone key by
-a stateful streaming aggregation (no watermark: a row loaded long after its
-event still counts, and the state holds one counter per phone key). After
-each micro-batch the changed counters are stored in a batch table, exactly
-once per batch; the current count of a key is its value from the latest batch.
+Participations are filtered from the CRM stream and counted per phone key and
+event date by a stateful streaming aggregation (no watermark: a row loaded long
+after its event still counts). After each micro-batch the changed counters are
+stored in a batch table, exactly once per batch; the current counter is the one
+from the latest batch. The trailing year is applied when counts are read, so
+one stream serves every run date.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tagloom import schemas
 from tagloom.config import Settings
-from tagloom.plans.campaign import participations
+from tagloom.plans.campaign import all_participations, participations
 from tagloom.plans.identity import owners
-from tagloom.sources.tables import Tables
+from tagloom.sources.tables import Tables, recent_dates
 from tagloom.streaming.batch_table import BatchTable
 
 COUNTS = StructType([StructField("phone_key", StringType(), True),
+                     StructField("event_date", DateType(), True),
                      StructField("participations", LongType(), True)])
 
 
-def participation_counts(contacts_stream: DataFrame, s: Settings) -> DataFrame:
-    """Running participations per phone key over a CRM contact stream."""
-    p = participations(None, s, contacts_stream)
-    return p.groupBy("phone_key").agg(F.count(F.lit(1)).alias("participations"))
+def participation_counts(contacts_stream: DataFrame) -> DataFrame:
+    """Running participations per phone key and event date over a CRM contact stream."""
+    return (all_participations(contacts_stream).groupBy("phone_key", F.to_date("event_ts").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("participations")))
 
 
-def run(spark: SparkSession, contacts_stream: DataFrame, store_root: str, checkpoint: str,
-        s: Settings, max_batches: int | None = None) -> int:
+def run(spark: SparkSession, contacts_stream: DataFrame, store_root: str, checkpoint: str) -> int:
     """Processes what the stream holds now (``availableNow``) and returns the number of batches run.
 
     Progress lives in ``checkpoint``; rerunning with the same folders continues
@@ -44,7 +45,7 @@ def run(spark: SparkSession, contacts_stream: DataFrame, store_root: str, checkp
         table.write_batch(batch, batch_id)
         seen.append(batch_id)
 
-    query = (participation_counts(contacts_stream, s).writeStream
+    query = (participation_counts(contacts_stream).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(store)
@@ -54,10 +55,11 @@ def run(spark: SparkSession, contacts_stream: DataFrame, store_root: str, checkp
     return len(seen)
 
 
-def current_counts(spark: SparkSession, store_root: str) -> DataFrame:
-    """(phone_key, participations): each key's count as of its latest stored batch."""
-    stored = BatchTable(spark, store_root, COUNTS).read()
-    return stored.groupBy("phone_key").agg(F.max_by("participations", "batch_id").alias("participations"))
+def current_counts(spark: SparkSession, store_root: str, s: Settings) -> DataFrame:
+    """(phone_key, participations): each key's count over the year up to the run date, from all stored batches."""
+    stored = BatchTable(spark, store_root, COUNTS).read().where(recent_dates("event_date", s.as_of, s.history_days))
+    latest = stored.groupBy("phone_key", "event_date").agg(F.max_by("participations", "batch_id").alias("n"))
+    return latest.groupBy("phone_key").agg(F.sum("n").alias("participations"))
 
 
 def person_counts(t: Tables, counts: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def batch_person_counts(t: Tables, s: Settings) -> DataFrame:
     return person_counts(t, counts)
 
 
-def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """CRM contact files arriving in ``source_dir``, oldest first, as a stream."""
-    return (spark.readStream.schema(schemas.CRM_CONTACTS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """CRM contact files arriving in ``source_dir``, oldest first, as a stream; a batch takes all new files by default."""
+    stream = spark.readStream.schema(schemas.CRM_CONTACTS)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source_dir)

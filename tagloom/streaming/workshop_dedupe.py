@@ -30,7 +30,7 @@ def staged_lines(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(schemas.WORKSHOP_LINES).parquet(staging)
 
 
-def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Workshop line files arriving in ``source_dir``, oldest first, as a stream."""
-    return (spark.readStream.schema(schemas.WORKSHOP_LINES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Workshop line files arriving in ``source_dir`` as a stream; a batch takes all new files by default."""
+    stream = spark.readStream.schema(schemas.WORKSHOP_LINES)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source_dir)

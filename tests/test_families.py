@@ -1,6 +1,7 @@
 """Hand-worked cases of the tag families on small tables built here (all values made up for the test)."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,12 +85,22 @@ def test_repurchase_gap_falls_back_to_class_mean(spark):
     assert got == {1: 100.0, 2: 300.0, 3: 220.0}
 
 
-@pytest.mark.parametrize("score,level", [(80.0, "low"), (80.1, "mid"), (120.0, "mid"), (120.1, "high")])
-def test_maturity_levels(spark, score, level):
-    df = spark.createDataFrame([(score,)], "score double")
-    got = df.select(F.when(F.col("score") <= 80, "low").when(F.col("score") <= 120, "mid")
-                    .otherwise("high").alias("l")).first()["l"]
-    assert got == level
+def test_maturity_rounds_ties_up_and_excluded_keys_give_no_gap(spark):
+    # A has two deliveries 1461 days apart, the last 420 days ago: 1.15 years, so 28.75 percent of the gap.
+    t = tables(spark, people=people(1, 2), phones=phones((1, "A", "0900000001"), (2, "B", "0900000002")),
+               vehicles=[{"plate": f"P{i}", "phone_key": k, "delivered_on": ago(d)} for i, (k, d) in enumerate(
+                   [("A", 420), ("A", 420 + 1461), ("B", 10), ("B", 110)])])
+    got = {r["tag_name"]: r["tag_value"] for r in profile.profile_maturity(t, DEFAULT).where("person_id = 1").collect()}
+    assert got == {"grade.maturity": "28.8", "grade.maturity_level": "low"}
+    excluded = spark.createDataFrame([("B",)], "phone_key string")
+    assert {r["person_id"] for r in profile.profile_repurchase_gap(t, DEFAULT, excluded).collect()} == {1}
+
+
+def test_other_settings_on_the_same_tables_give_other_results(spark):
+    t = tables(spark, people=people(1), phones=phones((1, "A", "0900000001")), vehicles=[{"plate": "P", "phone_key": "A"}],
+               car_orders=[{"row_id": 1, "plate": "P", "status": "ordered", "event_date": ago(5), "amount": 700}])
+    strict = replace(DEFAULT, valid_sale_statuses=("delivered",))
+    assert [value.annual_value(t, s).first()["m"] for s in (DEFAULT, strict)] == [700, 0]
 
 
 def test_weekend_habit_needs_strictly_more_than_sixty_percent(spark):

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from helpers import frame
-from tagloom.sources.ingest import split_sheets
+from tagloom.sources.ingest import ingest_preorder_sheets, split_sheets
 
 T = dt.datetime(2026, 1, 1)
 
@@ -27,3 +27,12 @@ def test_first_failing_rule_is_the_reason(spark):
     assert sorted(r["reason"] for r in bad.collect()) == sorted(
         ["sheet", "phone", "phone", "phone", "project", "amount", "wave", "phone"])
     assert valid.count() + bad.count() == len(rows)
+
+
+def test_a_phone_with_a_line_break_is_quarantined(spark, tmp_path):
+    row = {"sheet": "order", "wave": 1, "project": "P1", "amount": 500, "submitted_at": T}
+    sheets = frame(spark, "preorder_sheets", [row | {"phone": p} for p in ("0912345678", "0912345678\n")])
+    sheets.write.parquet(str(tmp_path / "in"))
+    staged = ingest_preorder_sheets(spark, *(str(tmp_path / x) for x in ("in", "staging", "quarantine")))
+    assert [r["phone"] for r in staged.collect()] == ["0912345678"]
+    assert [r["reason"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["phone"]

@@ -36,13 +36,13 @@ def test_campaign_counts_stream_equals_batch_after_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     source = os.path.join(root, "source")
     write_parts(t.crm_contacts, source, 5)
-    stream = campaign_counts.read_stream(spark, source)
+    stream = campaign_counts.read_stream(spark, source, 1)
     store, ckpt = os.path.join(root, "store"), os.path.join(root, "ckpt")
-    first = campaign_counts.run(spark, stream, store, ckpt, DEFAULT)
-    again = campaign_counts.run(spark, stream, store, ckpt, DEFAULT)
+    first = campaign_counts.run(spark, stream, store, ckpt)
+    again = campaign_counts.run(spark, stream, store, ckpt)
     assert first >= 2 and again == 0
     got = sorted(tuple(r) for r in campaign_counts.person_counts(
-        t, campaign_counts.current_counts(spark, store)).collect())
+        t, campaign_counts.current_counts(spark, store, DEFAULT)).collect())
     want = sorted(tuple(r) for r in campaign_counts.batch_person_counts(t, DEFAULT).collect())
     assert got == want
     assert any(n == 0 for _, n in got) and any(n > 0 for _, n in got)
@@ -75,10 +75,25 @@ def test_campaign_counts_restored_state_counts_rows_added_after_a_stop(spark):
     spark.createDataFrame(rows[:25], t.crm_contacts.schema).coalesce(1).write.parquet(source)
     stream = campaign_counts.read_stream(spark, source)
     store, ckpt = os.path.join(root, "store"), os.path.join(root, "ckpt")
-    assert campaign_counts.run(spark, stream, store, ckpt, DEFAULT) >= 1
+    assert campaign_counts.run(spark, stream, store, ckpt) >= 1
     spark.createDataFrame(rows[25:], t.crm_contacts.schema).coalesce(1).write.mode("append").parquet(source)
-    assert campaign_counts.run(spark, stream, store, ckpt, DEFAULT) >= 1
+    assert campaign_counts.run(spark, stream, store, ckpt) >= 1
     got = sorted(tuple(r) for r in campaign_counts.person_counts(
-        t, campaign_counts.current_counts(spark, store)).collect())
+        t, campaign_counts.current_counts(spark, store, DEFAULT)).collect())
     want = sorted(tuple(r) for r in campaign_counts.batch_person_counts(t, DEFAULT).collect())
     assert got == want
+
+
+def test_one_stream_serves_later_run_dates(spark):
+    t = tables(spark, people=[{"person_id": 1, "pii_token": "t1"}], phones=[{"pii_token": "t1", "phone_key": "K"}],
+               crm_contacts=[{"row_id": i, "source": "lead", "phone_key": "K", "campaign": "C", "event_ts": at(days),
+                              "loaded_at": at(days)} for i, days in enumerate((300, 200, 10, -100))])
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    t.crm_contacts.write.parquet(os.path.join(root, "source"))
+    stream = campaign_counts.read_stream(spark, os.path.join(root, "source"))
+    campaign_counts.run(spark, stream, os.path.join(root, "store"), os.path.join(root, "ckpt"))
+    for days, n in ((0, 3), (100, 3), (200, 2), (365, 1)):
+        s = DEFAULT.with_as_of(ago(-days))
+        counts = campaign_counts.current_counts(spark, os.path.join(root, "store"), s)
+        assert campaign_counts.person_counts(t, counts).first()["participations"] == n
+        assert campaign_counts.batch_person_counts(t, s).first()["participations"] == n
