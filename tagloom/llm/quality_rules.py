@@ -147,6 +147,6 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with all their columns."""
-    limits = thresholds(sketches(measure(docs, ["lang", "source"])))
+    limits = thresholds(stored(sketches(measure(docs, ["lang", "source"])), "quality-sketches"))
     packed = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
     return judge(measure(packed, ["row", "lang", "source"]), limits).where("kept").select("row.*")
