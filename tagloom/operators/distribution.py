@@ -55,7 +55,8 @@ def value_cdf(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
                        Window.unboundedPreceding, Window.unboundedFollowing)))
                .select(*by, "_bucket", "_offset", "n"))
     w_in = Window.partitionBy(*by, "_bucket").orderBy(col)
-    return (counts.join(F.broadcast(offsets), [*by, "_bucket"])
+    # The window below needs the counts dealt by bucket anyway, so this join adds no shuffle of them.
+    return (counts.join(offsets, [*by, "_bucket"])
             .withColumn("below", F.col("_offset") + F.sum("cnt").over(w_in) - F.col("cnt"))
             .select(*by, col, "cnt", "below", "n"))
 

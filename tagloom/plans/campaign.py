@@ -124,6 +124,25 @@ def changed_keys(t: Tables, since: dt.datetime) -> DataFrame:
             .select("phone_key").distinct())
 
 
+def activity_tags(t: Tables, tags: DataFrame) -> DataFrame:
+    """The messenger tags whose name is a listed activity or contains ACTIVITY_WORD.
+
+    The activity list is a hand-kept side list, broadcast only below the size bound.
+    """
+    listed = (t.activities.where(F.col("activity").isNotNull())
+              .select(F.col("activity").alias("tag_name")).distinct()
+              .withColumn("_listed", F.lit(True)))
+    tags = tags.join(bounded_broadcast(listed), "tag_name", "left")
+    return (tags.where(F.coalesce(F.col("_listed"), F.lit(False)) | F.col("tag_name").contains(ACTIVITY_WORD))
+            .drop("_listed"))
+
+
+def messenger_keys(t: Tables) -> DataFrame:
+    """(messenger_id, phone_key) of the web accounts that have both."""
+    return (t.web_accounts.where(F.col("messenger_id").isNotNull() & F.col("phone_key").isNotNull())
+            .select("messenger_id", "phone_key").distinct())
+
+
 def online_participations(t: Tables, s: Settings) -> DataFrame:
     """Per online participation: phone_key, messenger_id, campaign, type, event_date, age.
 
@@ -132,24 +151,16 @@ def online_participations(t: Tables, s: Settings) -> DataFrame:
     ACTIVITY_WORD. A user's tag counts once per day and name. It is attached
     to the phone keys of the web accounts that carry the messenger id.
 
-    The activity list is a hand-kept side list, broadcast only below the size
-    bound. The once-per-day step is an aggregate, so a user with a third of all
-    tags is combined map-side before the shuffle.
+    The once-per-day step is an aggregate, so a user with a third of all tags
+    is combined map-side before the shuffle.
     """
     tags = (t.messenger_tags
             .where(recent_timestamps("tagged_at", s.as_of, s.history_days)
                    & F.col("tag_name").isNotNull() & F.col("messenger_id").isNotNull())
             .select("messenger_id", "tag_name", "tagged_at"))
-    listed = (t.activities.where(F.col("activity").isNotNull())
-              .select(F.col("activity").alias("tag_name")).distinct()
-              .withColumn("_listed", F.lit(True)))
-    tags = tags.join(bounded_broadcast(listed), "tag_name", "left")
-    tags = tags.where(F.coalesce(F.col("_listed"), F.lit(False)) | F.col("tag_name").contains(ACTIVITY_WORD))
-    once = (tags.groupBy("messenger_id", F.to_date("tagged_at").alias("event_date"), "tag_name")
+    once = (activity_tags(t, tags).groupBy("messenger_id", F.to_date("tagged_at").alias("event_date"), "tag_name")
             .agg(F.max("tagged_at").alias("tagged_at")))
-    accounts = (t.web_accounts.where(F.col("messenger_id").isNotNull() & F.col("phone_key").isNotNull())
-                .select("messenger_id", "phone_key").distinct())
-    return once.join(accounts, "messenger_id").select(
+    return once.join(messenger_keys(t), "messenger_id").select(
         "phone_key", "messenger_id", F.col("tag_name").alias("campaign"), F.lit(ONLINE).alias("type"),
         "event_date", age_days("tagged_at", s.as_of).alias("age"))
 

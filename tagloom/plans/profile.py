@@ -209,22 +209,41 @@ def profile_usage_recent(t: Tables, s: Settings) -> DataFrame:
         F.avg((F.col("odometer") - F.col("_po")) / F.col("_days")).alias("km_per_day"))
 
 
-def repurchase_gap(t: Tables, s: Settings, excluded: DataFrame | None = None) -> DataFrame:
-    """(person_id, gap_days): own mean gap between delivery dates, else their value class's mean.
-
-    ``excluded`` lists phone keys (column ``phone_key``) of companies and dealers: their cars give
-    no gap, neither to them nor to the mean of their class.
-    """
+def _own_gaps(t: Tables, s: Settings, excluded: DataFrame | None) -> DataFrame:
+    """Per person with a phone key: value_class, own mean gap between delivery dates and number of those dates."""
     vehicles = _vehicles_by_key(t)
     if excluded is not None:
         vehicles = vehicles.join(excluded.select("phone_key"), "phone_key", "left_anti")
     own = mean_gap_days(vehicles, ["phone_key"], "delivered_on").select("phone_key", "dates", "gap_days")
     people_own = owners(t).join(own, "phone_key", "left")
     classes = value.grades(t, s).select("person_id", "value_class")
-    rows = people_own.join(classes, "person_id", "left")
-    class_gap = (rows.where(F.col("value_class").isNotNull() & F.col("gap_days").isNotNull())
-                 .groupBy("value_class")
-                 .agg((F.sum(F.col("gap_days") * F.col("dates")) / F.sum("dates")).alias("class_gap")))
+    return people_own.join(classes, "person_id", "left")
+
+
+def _class_gaps(rows: DataFrame) -> DataFrame:
+    """Per value class: owners with an own gap, and their mean gap, each owner counted once per delivery date."""
+    return (rows.where(F.col("value_class").isNotNull() & F.col("gap_days").isNotNull())
+            .groupBy("value_class")
+            .agg(F.count(F.lit(1)).alias("owners"),
+                 (F.sum(F.col("gap_days") * F.col("dates")) / F.sum("dates")).alias("mean_gap_days")))
+
+
+def repurchase_gap_by_class(t: Tables, s: Settings, excluded: DataFrame | None = None) -> DataFrame:
+    """(value_class, owners, mean_gap_days) over people with at least two delivery dates.
+
+    ``excluded`` lists phone keys of companies and dealers, as in ``repurchase_gap``.
+    """
+    return _class_gaps(_own_gaps(t, s, excluded))
+
+
+def repurchase_gap(t: Tables, s: Settings, excluded: DataFrame | None = None) -> DataFrame:
+    """(person_id, gap_days): own mean gap between delivery dates, else their value class's mean.
+
+    ``excluded`` lists phone keys (column ``phone_key``) of companies and dealers: their cars give
+    no gap, neither to them nor to the mean of their class.
+    """
+    rows = _own_gaps(t, s, excluded)
+    class_gap = _class_gaps(rows).select("value_class", F.col("mean_gap_days").alias("class_gap"))
     return (rows.join(F.broadcast(class_gap), "value_class", "left")
             .select("person_id", "phone_key", F.coalesce("gap_days", "class_gap").alias("gap_days"))
             .where(F.col("gap_days").isNotNull()))

@@ -66,6 +66,19 @@ def family_rows(t: Tables, s: Settings, family: str, run_ts: dt.datetime | None
     return publish_rows(t, s, family, FAMILIES[family](t, s), run_ts, f"{family}_tag_run")
 
 
+def store_given_tags(t: Tables, s: Settings, path: str, families: tuple[str, ...] = SCHEDULED) -> DataFrame:
+    """Writes the tags that people get from ``families`` to the new folder ``path``, without publishing them.
+
+    Returns (person_id, tag_name, tag_value, family). The families run one
+    after another, so each one's shared intermediates are removed before the next.
+    """
+    for family in families:
+        with Reuse(keep=False) as reuse:
+            tags = clean(FAMILIES[family](t.scoped(reuse), s), s.unknown_values)
+            tags.select("person_id", "tag_name", "tag_value").write.parquet(f"{path}/family={family}")
+    return t.spark.read.schema("person_id long, tag_name string, tag_value string, family string").parquet(path)
+
+
 def run_family(t: Tables, s: Settings, family: str, store: TagStore,
                run_ts: dt.datetime | None = None) -> int:
     """Computes one family and replaces its prefixes in ``store``; returns the committed version.

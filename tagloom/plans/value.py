@@ -10,6 +10,8 @@ collected by hand.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +38,21 @@ def annual_value(t: Tables, s: Settings) -> DataFrame:
     return t.derived(("annual_value", s), build)
 
 
-def annual_quartiles(av: DataFrame) -> DataFrame:
-    """One row: exact 25th and 75th percentiles of m and of f over the annual-value rows.
+def annual_quartiles(av: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (per group of ``by``): exact 25th and 75th percentiles of m and of f over the annual-value rows.
 
     m and f are stacked as (metric, value) rows so one distribution pass serves both.
     """
-    stacked = av.select(F.inline(F.array(
+    stacked = av.select(*by, F.inline(F.array(
         F.struct(F.lit("m").alias("metric"), F.col("m").alias("v")),
         F.struct(F.lit("f").alias("metric"), F.col("f").alias("v")))))
-    q = exact_quantiles(stacked, "v", (0.25, 0.75), ("p25", "p75"), by=["metric"])
+    q = exact_quantiles(stacked, "v", (0.25, 0.75), ("p25", "p75"), by=[*by, "metric"])
 
     def pick(metric: str, col: str):
         return F.max(F.when(F.col("metric") == metric, F.col(col)))
 
-    return q.agg(pick("m", "p25").alias("p25_m"), pick("m", "p75").alias("p75_m"),
-                 pick("f", "p25").alias("p25_f"), pick("f", "p75").alias("p75_f"))
+    return q.groupBy(*by).agg(pick("m", "p25").alias("p25_m"), pick("m", "p75").alias("p75_m"),
+                            pick("f", "p25").alias("p25_f"), pick("f", "p75").alias("p75_f"))
 
 
 def annual_value_quartiles_approx(t: Tables, s: Settings, accuracy: int = 10_000) -> DataFrame:
@@ -101,17 +103,55 @@ def value_class_code(m, f):
             .otherwise(pick("C1", "B1", "A")))
 
 
+def _graded(av: DataFrame, *ids: str) -> DataFrame:
+    """``ids``, m, f and the three grades of annual-value rows that carry their population's quartiles."""
+    m, f = F.col("m"), F.col("f")
+    return av.select(
+        *ids, "m", "f",
+        contribution_level(m, F.col("p25_m"), F.col("p75_m")).alias("contribution"),
+        loyalty_level(m, f, F.col("p25_m"), F.col("p75_m"), F.col("p25_f"), F.col("p75_f")).alias("loyalty"),
+        value_class_code(m, f).alias("value_class"))
+
+
 def grades(t: Tables, s: Settings) -> DataFrame:
     """Per person with a phone key: contribution, loyalty and value class (null when f = 0)."""
-    def build():
-        av = _with_quartiles(annual_value(t, s))
-        m, f = F.col("m"), F.col("f")
-        return av.select(
-            "person_id", "phone_key", "m", "f",
-            contribution_level(m, F.col("p25_m"), F.col("p75_m")).alias("contribution"),
-            loyalty_level(m, f, F.col("p25_m"), F.col("p75_m"), F.col("p25_f"), F.col("p75_f")).alias("loyalty"),
-            value_class_code(m, f).alias("value_class"))
-    return t.derived(("grades", s), build)
+    return t.derived(("grades", s), lambda: _graded(_with_quartiles(annual_value(t, s)), "person_id", "phone_key"))
+
+
+def month_ends(last: dt.date, count: int = 12) -> list[dt.date]:
+    """The latest ``count`` month-ends up to and including ``last``, in ascending order."""
+    day, days = (last + dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1), []
+    for _ in range(count):
+        days.append(day)
+        day = day.replace(day=1) - dt.timedelta(days=1)
+    return days[::-1]
+
+
+def grade_history(t: Tables, s: Settings, months: int = 12) -> DataFrame:
+    """(as_of, person_id, m, f, contribution, loyalty, value_class) at each of the last month-ends up to the run date.
+
+    Each month-end has its own one-year window and quartiles. The facts are
+    read once: a visit-day is counted for every month-end whose window holds
+    it. Grouping by month-end and visit keeps the partitioning by visit, so
+    only sums per plate are shuffled once for each month-end.
+    """
+    ends = month_ends(s.as_of, months)
+    span = s.with_as_of(ends[-1])
+    days = s.history_days + (ends[-1] - ends[0]).days
+    all_ends = F.array(*[F.lit(d) for d in ends])
+    covering = F.explode(F.filter(all_ends, lambda d: F.datediff(d, F.col("event_date")).between(0, s.history_days)))
+    service = (facts.settled_visit_days(t, span, days).withColumn("as_of", covering)
+               .groupBy("as_of", *facts.VISIT).agg(F.sum("amount").alias("amount"))
+               .groupBy("as_of", "plate").agg(F.sum("amount").alias("m"), F.count(F.lit(1)).alias("f")))
+    sales = (facts.valid_orders(t, span, days).withColumn("as_of", covering)
+             .groupBy("as_of", "plate").agg(F.sum("amount").alias("m"), F.count(F.lit(1)).alias("f")))
+    totals = (service.unionByName(sales).join(facts.plate_keys(t), "plate")
+              .groupBy("as_of", "phone_key").agg(F.sum("m").alias("m"), F.sum("f").alias("f")))
+    av = (owners(t).withColumn("as_of", F.explode(all_ends)).join(totals, ["as_of", "phone_key"], "left")
+          .select("as_of", "person_id", F.coalesce("m", F.lit(0)).cast("long").alias("m"),
+                  F.coalesce("f", F.lit(0)).cast("long").alias("f")))
+    # One row of quartiles for each month-end.
+    return _graded(av.join(F.broadcast(annual_quartiles(av, ("as_of",))), "as_of"), "as_of", "person_id")
 
 
 def _tag(df: DataFrame, name: str, col: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
-from tagloom.plans import (campaign, contact, households, identity, preorder, profile, quality, refresh, runs,
-                           spend, value, web)
+from tagloom.plans import (campaign, contact, conversion, households, identity, preorder, profile, propensity,
+                           quality, refresh, runs, spend, tag_reports, value, web)
 from tagloom.schemas import TAG_ROWS
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
@@ -333,3 +333,33 @@ def campaign_tags_with_online(spark: SparkSession, base: str, settings: Settings
 
 def preorder_message_score(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
     return preorder.message_score(_t(spark, base), settings)
+
+
+def campaign_conversion_report(spark: SparkSession, base: str, settings: Settings = DEFAULT,
+                               days: int = 90) -> DataFrame:
+    """Customers each campaign reached, and those with a test drive or car order within ``days`` days."""
+    return conversion.campaign_conversion_report(_t(spark, base), settings, days)
+
+
+def grade_history(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every person's yearly spend and grades at the last twelve month-ends."""
+    return value.grade_history(_t(spark, base), settings)
+
+
+def purchase_propensity(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each person's learned chance of ordering a car within a year, for the past year and the next."""
+    return propensity.purchase_propensity(_t(spark, base), settings)
+
+
+def tag_change_feed(spark: SparkSession, base: str, settings: Settings = DEFAULT,
+                    previous: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Tags added and removed between the run of ``previous`` and that of the run date."""
+    t, root = _t(spark, base), scratch_path(spark, "tag-changes")
+    return tag_reports.tag_changes(runs.store_given_tags(t, settings.with_as_of(previous), f"{root}/before"),
+                                   runs.store_given_tags(t, settings, f"{root}/after"))
+
+
+def tag_coverage_report(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How many people carry each tag, with listed tags nobody got and given tags the catalogue lacks."""
+    t = _t(spark, base)
+    return tag_reports.tag_coverage(runs.store_given_tags(t, settings, scratch_path(spark, "tag-coverage")), t, settings)

@@ -17,11 +17,22 @@ from pyspark.sql.types import DateType, StructType
 from tagloom import schemas
 
 
+# Hand-kept lists hold commas, quotes and line breaks inside values, and spaces around them that must stay.
+# A value that doesn't fit its type fails the load.
+CSV_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "multiLine": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+# What the reader puts in for an unquoted empty value. Were it the empty text, a quoted one would be null as well.
+CSV_NULL = "\0"
+
+
 def scan_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table at ``path`` with a declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.options(**CSV_OPTIONS, nullValue=CSV_NULL).csv(path)
     return reader.format(fmt).load(path)
 
 
