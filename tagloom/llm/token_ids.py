@@ -4,57 +4,78 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # The characters Unicode calls white space. Byte-level and word-level vocabularies split a text
 # after every run of other characters, so the pieces between those places encode independently.
 WHITE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-STARTS_WHITE = re.compile(f"[{WHITE}]+[^{WHITE}]")
+LETTERS = re.compile(" [A-Za-z]+")
 
 CACHED_PIECES = 1_000_000
-JOINED_PIECES = 500
+
+
+class _Words(dict):
+    """Ids of the words that a tokenizer's model has met, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word)
+        self[word] = ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
+
+
+class _Pieces(dict):
+    """Ids of the pieces of text met so far; a new piece is cut into the model's words first."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normalizer, self.cut, self.words = tokenizer.normalizer, tokenizer.pre_tokenizer, _Words(tokenizer)
+        # A space and ASCII letters always make one word. How it is written shows on an example.
+        (example,) = self._words_of(" X")
+        self.space, self.lower = example[:-1], example[-1] == "x"
+
+    def _words_of(self, piece: str) -> list[str]:
+        if self.normalizer:
+            piece = self.normalizer.normalize_str(piece)
+        return [word for word, _ in self.cut.pre_tokenize_str(piece)]
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = LETTERS.match(piece)
+        if letters and letters.end() == len(piece):
+            ids = self.words[self.space + (piece[1:].lower() if self.lower else piece[1:])]
+        elif letters and piece[letters.end()].isascii():
+            ids = self[letters[0]] + self[piece[letters.end():]]
+        else:
+            ids = b"".join([self.words[word] for word in self._words_of(piece)])
+        self[piece] = ids
+        return ids
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for the whole text, as little-endian 32-bit integers.
 
-    Fits tokenizers that split at white space. Pieces seen before come from a
-    cache; new ones are encoded many at a time, as one text.
+    Fits tokenizers that split at white space and add nothing afterwards.
+    Special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        joinable = [p for p in pieces if STARTS_WHITE.match(p)]
-        alone = [p for p in pieces if not STARTS_WHITE.match(p)]
-        for at in range(0, len(joinable), JOINED_PIECES):
-            part = joinable[at:at + JOINED_PIECES]
-            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
-            ids = np.array(found.ids, "<u4")
-            starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-            cuts = (4 * np.searchsorted(starts, ends, side="left")).tolist()
-            data = ids.tobytes()
-            self.known.update(zip(part, (data[a:b] for a, b in zip([0, *cuts], cuts))))
-        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        self.known = _Pieces(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [PIECE.findall(text) for text in texts]
-        needed = set().union(*cut)
-        new = needed.difference(self.known)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = needed
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        found = []
+        for text in texts:
+            if len(self.known) > CACHED_PIECES:
+                self.known = _Pieces(self.tokenizer)
+            found.append(b"".join(map(self.known.__getitem__, PIECE.findall(text))))
+        return found
 
 
 @lru_cache(maxsize=4)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tagloom.llm import (byte_bpe, lexicon_fingerprint, packing, personal_data, quality_model, quality_rules, queries,
                          repeated_passages, simhash, suffix_dedup, token_store)
@@ -66,11 +67,29 @@ def test_every_operator_takes_an_empty_table(spark, empty):
         assert result.collect() == []
 
 
+def whole_text_tokenizer(path):
+    """The library's own encoder, which takes the strings of special tokens as ordinary text."""
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    return library
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_as_in_the_whole_text(name):
+    signs = [*"aAbsZtTdmlrev09 ,.<>=&-_'\n\t \x85\u3000\u200b\u0301\u0338éÉñßİıΣς中あ🙂\x1c\x00ﬁ²½Ⅳ",
+             "'s", "'ll", "<|endoftext|>", " Word", "  ", "don't"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 25))) for _ in range(5_000)]
+    library = whole_text_tokenizer(default_tokenizer(name))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder(default_tokenizer(name)).encode(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_store_gives_back_the_ids_of_whole_texts(spark, odd):
     tokenizer = default_tokenizer(queries.WORD_TOKENIZER)
     path = scratch_path(spark, "test-store")
     token_store.write_token_store(odd, path, tokenizer, 1)
-    library = word_encoder(tokenizer).tokenizer
+    library = whole_text_tokenizer(tokenizer)
     want = sorted((-1 if i is None else i, np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes())
                   for i, t in texts_of(odd))
     got = sorted(collected(token_store.read_token_store(spark, path)), key=lambda r: r[1])
@@ -268,7 +287,7 @@ def test_thresholds_follow_the_source(spark):
 
 def test_packed_pieces_hold_every_id_once(spark, odd):
     tokenizer = default_tokenizer(queries.BYTE_TOKENIZER)
-    library = word_encoder(tokenizer).tokenizer
+    library = whole_text_tokenizer(tokenizer)
     pieces = packing.pack(odd.dropDuplicates(["doc_id"]), tokenizer, 0, size=64, most_open=3).collect()
     by_doc, by_sequence = {}, {}
     for p in pieces:
