@@ -22,7 +22,6 @@ from tagloom.config import Settings
 from tagloom.plans import campaign
 from tagloom.plans.identity import owners
 from tagloom.plans.runs import default_run_ts, publish_rows
-from tagloom.schemas import TAG_ROWS
 from tagloom.sinks.tag_store import PREFIX_LEN, TagStore
 from tagloom.sources.tables import Tables
 
@@ -71,7 +70,7 @@ def refresh_campaign_tags(t: Tables, s: Settings, store: TagStore, state: str,
     since = since or last_run(spark, state) or dt.datetime.min
     rows, affected = refreshed_rows(t, s, since)
     published = publish_rows(t, s, "campaign", rows, run_ts or default_run_ts(s), JOB)
-    store.merge_people(published, affected, campaign_prefixes(t, s), TAG_ROWS)
+    store.merge_people(published, affected, campaign_prefixes(t, s))
     mark = t.crm_contacts.agg(F.max("loaded_at").alias("m")).first()["m"]
     record_run(spark, state, mark or since)
     return rows

@@ -13,9 +13,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tagloom.operators.joins import bounded_broadcast
+
 _COMMIT = StructType([StructField("attempt", StringType(), False)])
 
 
@@ -54,4 +55,4 @@ class BatchTable:
         commits = self.spark.read.schema(StructType([*_COMMIT.fields, StructField("batch_id", LongType())])) \
             .parquet(self.commit_path)
         data = self.spark.read.schema(full).parquet(self.data_path)
-        return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.join(bounded_broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
