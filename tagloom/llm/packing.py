@@ -63,10 +63,11 @@ class Packer:
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Places a document's piece and gives the sequences that are thereby done."""
-        rest = [piece]
-        while rest and len(rest[0][2]) >= self.size * ID:
-            head, rest = cut(rest, self.size)
-            yield head
+        doc, start, ids, total = piece
+        full = len(ids) // ID // self.size * self.size
+        for at in range(0, full, self.size):
+            yield [(doc, start + at, ids[at * ID:(at + self.size) * ID], total)]
+        rest = [(doc, start + full, ids[full * ID:], total)] if len(ids) > full * ID else []
         while rest:
             need = tokens(rest)
             fits = [(room, i) for i, (room, _) in enumerate(self.open) if room >= need]

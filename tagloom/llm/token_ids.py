@@ -18,25 +18,15 @@ LETTERS = re.compile(" [A-Za-z]+")
 CACHED_PIECES = 1_000_000
 
 
-class _Words(dict):
-    """Ids of the words that a tokenizer's model has met, as little-endian 32-bit integers."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.model = tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        tokens = self.model.tokenize(word)
-        self[word] = ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        return ids
-
-
 class _Pieces(dict):
-    """Ids of the pieces of text met so far; a new piece is cut into the model's words first."""
+    """Ids of the pieces of text met so far, as little-endian 32-bit integers.
+
+    A new piece is cut into the words that the tokenizer's model encodes.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.normalizer, self.cut, self.words = tokenizer.normalizer, tokenizer.pre_tokenizer, _Words(tokenizer)
+        self.normalizer, self.cut, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         # A space and ASCII letters always make one word. How it is written shows on an example.
         (example,) = self._words_of(" X")
         self.space, self.lower = example[:-1], example[-1] == "x"
@@ -48,12 +38,13 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         letters = LETTERS.match(piece)
-        if letters and letters.end() == len(piece):
-            ids = self.words[self.space + (piece[1:].lower() if self.lower else piece[1:])]
-        elif letters and piece[letters.end()].isascii():
+        if letters and letters.end() < len(piece) and piece[letters.end()].isascii():
             ids = self[letters[0]] + self[piece[letters.end():]]
         else:
-            ids = b"".join([self.words[word] for word in self._words_of(piece)])
+            words = ([self.space + (piece[1:].lower() if self.lower else piece[1:])]
+                     if letters and letters.end() == len(piece) else self._words_of(piece))
+            found = [token.id for word in words for token in self.model.tokenize(word)]
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[piece] = ids
         return ids
 
