@@ -95,9 +95,11 @@ def _keys(fp: Column, max_bits: int) -> Column:
     def bits(first: int, width: int) -> Column:
         return F.shiftrightunsigned(fp, first).bitwiseAND(F.lit((1 << width) - 1))
 
-    keys = []
-    for number, (start, ranges) in enumerate(_key_plan(max_bits)):
-        key = F.lit(number).cast("long")
+    plan, keys = _key_plan(max_bits), []
+    widest = max(sum(width for _, width in ranges) for _, ranges in plan)
+    for number, (start, ranges) in enumerate(plan):
+        # The number stands above the widest bit string, so no two numbers share a key.
+        key = F.lit(number << (widest - sum(width for _, width in ranges))).cast("long")
         for first, width in ranges:
             key = F.shiftleft(key, width).bitwiseOR(bits(first, width))
         keys.append(F.struct(key.alias("key"), F.lit(start).alias("start")))

@@ -257,6 +257,13 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch, max_bits, b
     assert groups(found) == groups(near)
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 4, 6])
+def test_keys_of_different_starts_never_meet(spark, max_bits):
+    prints = spark.range(30_000).select(F.xxhash64("id").alias("fp"))
+    keys = prints.select(F.explode(simhash._keys(F.col("fp"), max_bits)).alias("k")).select("k.*")
+    assert keys.groupBy("key").agg(F.count_distinct("start").alias("n")).where("n > 1").count() == 0
+
+
 def test_near_duplicates_keep_one(spark, odd):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(odd).collect()}
     assert {(8, 8), (9, 8), (0, 0), (1, 0), (2, 0), (3, 0)} <= groups
