@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.text import stored, whole_text
@@ -184,6 +184,13 @@ def links_between(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(search, "a long, b long"))
 
 
+def _rooted(prints: DataFrame, rank: Column, max_bits: int) -> DataFrame:
+    """(fp, first, root): each different fingerprint, its smallest ``rank``, and its group's smallest fingerprint."""
+    distinct = stored(prints.groupBy("fp").agg(F.min(rank).alias("first")), "simhash-distinct")
+    roots = component_roots(links_between(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id): every document, its fingerprint and its group's smallest doc_id.
@@ -193,9 +200,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     doc_id is never a group's id unless all of the group are null.
     """
     prints = stored(docs.select("doc_id", fingerprint(whole_text(), shingle_words).alias("fp")), "simhash")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    roots = component_roots(links_between(distinct, max_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(prints, F.col("doc_id"), max_bits)
     first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(first, "root").select("fp", "component_id")
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
@@ -203,14 +208,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest doc_id of their near-duplicate group, with all their columns.
+    """One document of each near-duplicate group, with all its columns.
 
-    Rows that repeat a doc_id count as versions of one document: one of them
-    stays, chosen by the hash of its text.
+    The one with the smallest doc_id stays, and among equal ids the one with
+    the smallest text hash. Null ids rank last. Only the texts make documents
+    duplicates: rows that share a doc_id, or have none, each count on their own.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
+    prints = docs.select("doc_id", F.xxhash64("text").alias("hash"), fingerprint(whole_text(), shingle_words).alias("fp"))
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash")
+    kept = (_rooted(prints, rank, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("_kept"), F.col("first.hash").alias("_kept_hash")))
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    version = F.row_number().over(Window.partitionBy("_id").orderBy("_hash"))
-    return (packed.join(kept, F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_version", version).where("_version = 1").select("row.*"))
+    same = (F.col("_hash") == F.col("_kept_hash")) & F.col("_id").eqNullSafe(F.col("_kept"))
+    # Rows with equal id and text are left together; any one of them stays.
+    return packed.join(kept, same, "left_semi").groupBy("_id", "_hash").agg(F.any_value("row").alias("row")).select("row.*")

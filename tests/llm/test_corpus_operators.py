@@ -272,6 +272,13 @@ def test_near_duplicates_keep_one(spark, odd):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None).count(8) == 1
 
 
+def test_only_near_duplicates_are_dropped(spark):
+    rows = [(1, prose(20, 80)), (2, prose(20, 80)), (2, prose(21, 80)), (2, prose(22, 80)), (None, prose(20, 80)),
+            *[(None, prose(i, 80)) for i in (23, 24, 25, 25)]]
+    kept = collected(simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert Counter(kept) == Counter([rows[0], rows[2], rows[3], *rows[5:8]])
+
+
 def test_quality_rules_count_as_defined(spark, odd):
     for r in quality_rules.measure(odd, ["text"]).collect():
         text = r.text or ""
