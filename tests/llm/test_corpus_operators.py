@@ -333,6 +333,19 @@ def test_repeated_passages_go_and_short_phrases_stay(spark, odd):
     assert repeated_passages.clean_documents(odd).columns == odd.columns
 
 
+@pytest.mark.parametrize("sign,gap", [("w{} ", " "), ("{}", "")])
+def test_passages_inside_running_text_go(spark, sign, gap):
+    # Made-up text without punctuation: numbered words, or Han characters without spaces.
+    def running(seed, n):
+        numbers = random.Random(seed).choices(range(20_000), k=n)
+        return "".join(sign.format(i if gap else chr(0x4E00 + i)) for i in numbers)
+    passage = running(0, 50)
+    rows = [(i, running(2 * i + 1, 40) + passage + running(2 * i + 2, 40)) for i in range(40)]
+    for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        stretches = [r.row.text[x.start:x.stop] for x in r.cleaned.removed]
+        assert len(stretches) == (r.row.doc_id > 0) and all(x in passage for x in stretches)
+
+
 def test_pipeline_runs_over_the_odd_tables(spark, data_dir):
     import corpus_pipeline
     pieces = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
