@@ -2,9 +2,9 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern and
 checked (number ranges, digit counts, the Luhn sum). Removing them isn't
-always enough: a name that stands next to one phone number in text after text
-still tells whose number it was. So the corpus is asked how much each nearby
-term says about each of these values: the pointwise mutual information of
+always enough: a name that comes with one phone number in text after text
+still tells whose number it was. So the corpus is asked how much each term of
+a document says about each of these values in it: the pointwise mutual information of
 value and term as a share of the information that the value itself carries. At
 1 the term identifies the value. Terms above the disclosure threshold are
 removed from the documents that hold the value.
@@ -31,9 +31,9 @@ PATTERNS = {
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
 DISCLOSURE = 0.8     # share of a value's information that a term may not reach
-MIN_CONTEXTS = 3     # different surroundings in which value and term must meet; copies count once
-CONTEXT_CHARS = 64   # how far from the value a term counts as near
-TERM = r"(?<![\p{L}\p{N}_])\p{L}{3,}(?![\p{L}\p{N}_])"
+MIN_CONTEXTS = 3     # different surroundings of the value in which the term must meet it; copies count once
+CONTEXT_CHARS = 64   # how far a value's surroundings reach; terms count wherever they stand in the document
+TERM = r"(?<![\p{L}\p{N}_])\p{L}+(?![\p{L}\p{N}_])"
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -73,12 +73,28 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[of(order, kind) for order, kind in enumerate(PATTERNS)]))
 
 
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def _nearby_terms(text: Column, span: Column) -> Column:
     """The different terms close to a value; words cut by the edge of its surroundings don't count."""
     before = F.regexp_replace(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                                           F.least(span["start"], F.lit(CONTEXT_CHARS))), r"^\S+", "")
     after = F.regexp_replace(F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS)), r"\S+$", "")
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(TERM), F.lit(0)))
+    return _terms(F.concat_ws(" ", before, after))
+
+
+def _meetings(terms: Column, near: Column) -> Column:
+    """(term, context, once) for one value in one document.
+
+    Every term of the document meets the value in its first surroundings, and
+    terms near its other places meet it there too. ``once`` adds up to 1 a term.
+    """
+    def met(of: Column, context: Column, once: int) -> Column:
+        return F.transform(of, lambda term: F.struct(term.alias("term"), context.alias("context"), F.lit(once).alias("once")))
+    others = F.flatten(F.transform(F.slice(near, 2, F.size(near)), lambda x: met(x, F.xxhash64(x), 0)))
+    return F.concat(let(F.xxhash64(near[0]), lambda context: met(terms, context, 1)), others)
 
 
 def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
@@ -86,29 +102,30 @@ def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts:
     total = docs.count()
     spans = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
              .withColumn("spans", personal_spans(F.col("text"))).where(F.size("spans") > 0))
-    near = (spans.select("doc_id", "text_hash", "text", F.explode("spans").alias("span"))
-            .select("doc_id", "text_hash", F.concat_ws(":", "span.kind", "span.value").alias("value"),
-                    _nearby_terms(F.col("text"), F.col("span")).alias("terms")))
-    near = stored(near, "values-nearby")
-    document = F.struct("doc_id", "text_hash")
-    common = (near.groupBy("value").agg(F.count_distinct(document).alias("n_value"),
-                                        F.count_distinct(F.xxhash64("terms")).alias("contexts"))
+    held = stored(spans.select("doc_id", "text_hash", _terms(F.col("text")).alias("terms"), F.transform("spans", lambda x: F.struct(
+        F.concat_ws(":", x["kind"], x["value"]).alias("value"), _nearby_terms(F.col("text"), x).alias("near"))).alias("places")),
+        "values-held")
+    values = held.withColumn("value", F.explode(F.array_distinct("places.value")))
+    near = F.transform(F.filter("places", lambda x: x["value"] == F.col("value")), lambda x: x["near"])
+    common = (values.select("value", F.posexplode(near).alias("at", "near"))
+              .groupBy("value").agg(F.count_if(F.col("at") == 0).alias("n_value"),
+                                    F.count_distinct(F.xxhash64("near")).alias("contexts"))
               .where(F.col("contexts") >= min_contexts).select("value", "n_value"))
-    near = near.join(common, "value")
-    pairs = (near.select("value", "n_value", document.alias("document"), F.xxhash64("terms").alias("context"),
-                         F.explode("terms").alias("term"))
-             .groupBy("value", "n_value", "term")
-             .agg(F.count_distinct("document").alias("n_both"), F.count_distinct("context").alias("contexts"))
+    common = stored(common, "values-common")
+    # Meetings are counted before they are shuffled, by surroundings first, so copies send one row.
+    pairs = (values.join(bounded_broadcast(common), "value")
+             .select("value", "n_value", F.explode(_meetings(F.col("terms"), near)).alias("met"))
+             .groupBy("value", "n_value", "met.term", "met.context").agg(F.sum("met.once").alias("once"))
+             .groupBy("value", "n_value", "term").agg(F.sum("once").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
              .where(F.col("contexts") >= min_contexts))
-    pairs = stored(pairs, "terms-nearby")
+    pairs = stored(pairs, "terms-met")
     candidates = bounded_broadcast(pairs.select("term").distinct())
-    in_documents = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(whole_text()), F.lit(TERM), F.lit(0)))).alias("term"))
+    in_documents = (docs.select(F.explode(_terms(whole_text())).alias("term"))
         .join(candidates, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     shared = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
     own = F.log(F.lit(float(max(total, 1))) / F.col("n_value"))
     telling = pairs.join(in_documents, "term").where((own > 0) & (shared >= disclosure * own)).select("value", "term")
-    return (near.select("doc_id", "text_hash", "value").distinct().join(telling, "value")
+    return (values.select("doc_id", "text_hash", "value").distinct().join(telling, "value")
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 

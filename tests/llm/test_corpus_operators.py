@@ -192,6 +192,16 @@ def test_terms_that_give_a_value_away_are_masked(spark):
     assert got[10] == rows[4][1]
 
 
+def test_terms_far_from_a_value_give_it_away_too(spark):
+    # Made-up letters: a short name in the greeting, and always the same number at the end.
+    rows = [(i, f"Dear Wu, {prose(i, 60)} the {end} is +1 555 010 9999") for i, end in enumerate(
+        ["office", "new number", "direct line", "desk by the window"])]
+    rows += [(i, f"Dear all, {prose(i, 60)} the office is the new number") for i in range(10, 60)]
+    got = dict(collected(personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert all(got[i].startswith("Dear [term], ") for i in range(4))
+    assert got[10] == rows[4][1]
+
+
 def test_quality_model_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     scores = queries.quality_scores(spark, folder)
