@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.text import stored, whole_text, with_new_text
@@ -34,7 +34,7 @@ MIN_WORDS = 25
 # A unit ends after a line break, or after punctuation that white space follows.
 UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+(?![\s.!?,;:])[^\n.!?,;:]*)*(?:[.!?,;:]+[^\S\n]*\n?|\n|\Z)")
 
-LAST_ID = 2**63 - 1  # stands for a null doc_id
+LAST_ID = 2**63 - 1
 
 
 RUN_WORDS = 13
@@ -112,6 +112,11 @@ def units(text: str) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     return bounds, out
 
 
+def _rank() -> Column:
+    """The doc_id; rows without one follow in the order of their text hash, in the last 2**61 numbers."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID) - F.shiftrightunsigned(F.xxhash64("text"), 3))
+
+
 def corpus_units(docs: DataFrame) -> DataFrame:
     """(doc_id, digest): the different units of every whole text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +127,7 @@ def corpus_units(docs: DataFrame) -> DataFrame:
                 ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in own])
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(
                     [digest for x in own for digest in x], pa.int64())], ["doc_id", "digest"])
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+    return docs.select(_rank().alias("doc_id"),
                        whole_text().alias("text")).mapInArrow(cut, "doc_id long, digest long")
 
 
@@ -155,8 +160,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``cleaned`` has text, removed (original start and end of each removed
     stretch) and n_removed_chars. Null texts count as empty. Rows that repeat a
-    doc_id count as one document and lose nothing to each other. A null doc_id
-    ranks last.
+    doc_id count as one document and lose nothing to each other. Rows without a
+    doc_id rank last, and each different text among them is a document.
     """
     @F.pandas_udf("text string, removed array<struct<start: int, stop: int>>, n_removed_chars long")
     def clean(texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:
@@ -171,7 +176,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                          sum(b - a for a, b in spans)))
         return pd.DataFrame(rows, columns=["text", "removed", "n_removed_chars"])
 
-    packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"))
+    packed = docs.select(F.struct("*").alias("row"), _rank().alias("_id"))
     joined = packed.join(repeats(docs).withColumnRenamed("doc_id", "_id"), "_id", "left")
     return joined.select("row", clean(whole_text(F.col("row.text")), F.col("digests")).alias("cleaned"))
 

@@ -356,6 +356,13 @@ def test_passages_inside_running_text_go(spark, sign, gap):
         assert len(stretches) == (r.row.doc_id > 0) and all(x in passage for x in stretches)
 
 
+def test_rows_without_an_id_lose_passages_to_each_other(spark):
+    passage = prose(0, 60, 9_999)
+    rows = [(None, f"{prose(i, 40, 9_999)}\n{passage}\n") for i in range(1, 5)]
+    kept = collected(repeated_passages.clean_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert sum(passage in text for _, text in kept) == 1
+
+
 def test_pipeline_runs_over_the_odd_tables(spark, data_dir):
     import corpus_pipeline
     pieces = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
