@@ -8,7 +8,9 @@ a single word, so several random parts of the lexicon are hashed, each on its
 own: an edit spares the parts it doesn't touch. How many parts the lexicon is
 split into follows the number of lexicon words in the document, at two
 neighbouring levels, so that an edit which shifts the number a little still
-leaves a level in common.
+leaves a level in common. For long documents these levels are a sample of the
+words, which tells how large an edit is. One more level has all their words,
+so no change of a lexicon word goes unseen.
 
 All steps are built-in expressions.
 """
@@ -26,6 +28,7 @@ MOST_FREQUENT = 0.10       # share of documents; more common words are left out
 LEAST_FREQUENT = 0.00002   # with at least LEAST_DOCUMENTS; rarer words are left out
 LEAST_DOCUMENTS = 2
 PARTS = 32                 # random lexicon parts that are hashed at each level
+WHOLE_LEVEL = 5            # the level with just these parts, 2 to its power
 
 
 def _slots(text: Column) -> Column:
@@ -49,9 +52,9 @@ def lexicon(texts: DataFrame, most: float = MOST_FREQUENT, least: float = LEAST_
 
 
 def fingerprint(text: Column, bits: Column) -> Column:
-    """The fingerprint of a text: ``level:hash,hash,...`` at two levels, joined by a semicolon.
+    """The fingerprint of a text: ``level:hash,hash,...`` at two or three levels, joined by semicolons.
 
-    A part without words of the document has an empty hash. A text without
+    The hashes of the first level together cover all lexicon words of the text. A part without words of the document has an empty hash. A text without
     lexicon words has ``=`` and a hash of all its words. Equal texts have
     equal fingerprints.
     """
@@ -72,12 +75,16 @@ def fingerprint(text: Column, bits: Column) -> Column:
     def of(slot: Column) -> Column:
         number = F.floor(F.log2(F.size(slot).cast("double"))).cast("int")
         return F.when(F.size(slot) == 0, F.concat(F.lit("="), F.hex(F.xxhash64(F.array_join(words(F.lower(text)), " "))))) \
-            .otherwise(let(number, lambda k: F.concat_ws(";", level(slot, k), level(slot, k + 1))))
+            .otherwise(let(number, lambda k: F.concat_ws(
+                ";", F.when(k > WHOLE_LEVEL, level(slot, F.lit(WHOLE_LEVEL))), level(slot, k), level(slot, k + 1))))
     return let(F.sort_array(let(bits, known)), of)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the share of equal hashes among the parts either document has words in, at their best common level."""
+    """From 0 to 1: the share of equal hashes among the parts either document has words in, at their best common level.
+
+    The first level, which covers all words, weighs as much as one more hash. So only equal fingerprints give 1.
+    """
     def level(a: Column, b: Column) -> Column:
         both = F.arrays_zip(F.split(F.split(a, ":")[1], ",").alias("a"), F.split(F.split(b, ":")[1], ",").alias("b"))
         return let(F.filter(both, lambda x: (x["a"] != "") | (x["b"] != "")), lambda used: F.when(
@@ -86,7 +93,8 @@ def likeness(one: Column, other: Column) -> Column:
     def common(a: Column, b: Column) -> Column:
         scores = F.flatten(F.transform(a, lambda x: F.transform(F.filter(
             b, lambda y: F.split(x, ":")[0] == F.split(y, ":")[0]), lambda y: level(x, y))))
-        return F.coalesce(F.array_max(scores), F.lit(0.0))
+        first = F.when(F.split(a[0], ":")[0] == F.split(b[0], ":")[0], level(a[0], b[0])).otherwise(0.0)
+        return (PARTS * F.coalesce(F.array_max(scores), F.lit(0.0)) + first) / (PARTS + 1)
     return (F.when(one == other, F.lit(1.0))
             .when(one.startswith("=") | other.startswith("="), F.lit(0.0))
             .otherwise(let(F.split(one, ";"), lambda a: let(F.split(other, ";"), lambda b: common(a, b)))))

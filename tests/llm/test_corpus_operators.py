@@ -237,6 +237,17 @@ def test_fingerprints_follow_edits(spark, odd, monkeypatch):
     assert all(len(v) <= 1 for v in same.values())
 
 
+def test_every_word_of_a_long_text_counts_in_its_fingerprint(spark):
+    word = [f"word{i}" for i in range(2_000)]
+    texts = [" ".join(word), *[" ".join(word[:i] + word[i + 1:]) for i in range(0, 2_000, 50)]]
+    every = F.array_repeat(F.lit(-1).cast("long"), lexicon_fingerprint.SLOTS // lexicon_fingerprint.WORD_BITS)
+    prints = lexicon_fingerprint.with_fingerprint(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "f", every)
+    whole = prints.where(F.col("text") == texts[0]).select(F.col("f").alias("whole"))
+    rows = prints.crossJoin(whole).select("f", lexicon_fingerprint.likeness(F.col("f"), F.col("whole")).alias("near")).collect()
+    assert len({r.f for r in rows}) == len(texts)
+    assert sorted(r.near for r in rows)[-2] < 1 and min(r.near for r in rows) > 0.85
+
+
 @pytest.mark.parametrize("max_bits,block", [(1, 8192), (3, 8192), (4, 8192), (4, 4)])
 def test_links_connect_what_brute_force_connects(spark, monkeypatch, max_bits, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
