@@ -28,7 +28,7 @@ MARGINS = {"symbols_per_word": 0.1, "dup_line_share": 0.35, "repeat_share": 0.2,
 SPREAD = 3.0          # quartile ranges beyond the upper quartile
 BIN_GROWTH = 1.04     # neighbouring bins differ by 4 percent
 SMALLEST = 1e-4       # values below share the lowest bin
-MIN_GROUP = 100       # smaller groups use their language's thresholds, then the whole corpus's
+TYPICAL = 10          # documents of its language that each source's sketch is merged with
 
 
 def repeated_window_words(word: Column, width: int = 3) -> Column:
@@ -87,35 +87,41 @@ def sketches(measured: DataFrame) -> DataFrame:
             .groupBy("lang", "source", "x.ratio", "x.bin").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _limits(sketch: DataFrame, by: list[str], suffix: str) -> DataFrame:
-    """One row per group: its document count and the upper threshold of every ratio."""
-    merged = sketch.groupBy(*by, "ratio", "bin").agg(F.sum("n").alias("n"))
+def _running(sketch: DataFrame, by: list[str]) -> DataFrame:
+    """The merged sketch of each group, with the count up to each bin and the group's total."""
     group = Window.partitionBy(*by, "ratio")
-    below = F.sum("n").over(group.orderBy("bin"))
-    total = F.sum("n").over(group)
-    value = F.pow(F.lit(BIN_GROWTH), F.col("bin") + 0.5)
-    quartiles = (merged.select(*by, "ratio", value.alias("v"), below.alias("below"), total.alias("total"))
-                 .groupBy(*by, "ratio").agg(
-                     F.max("total").alias("size"),
-                     F.min(F.when(F.col("below") >= 0.25 * F.col("total"), F.col("v"))).alias("low"),
-                     F.min(F.when(F.col("below") >= 0.75 * F.col("total"), F.col("v"))).alias("high")))
-    spread = SPREAD * (F.col("high") - F.col("low"))
-    return quartiles.groupBy(*by).agg(
-        F.max("size").alias(f"size{suffix}"),
-        *[F.max(F.when(F.col("ratio") == name, F.col("high") + F.greatest(spread, F.lit(margin))))
-          .alias(f"{name}{suffix}") for name, margin in MARGINS.items()])
+    return (sketch.groupBy(*by, "ratio", "bin").agg(F.sum("n").alias("n"))
+            .withColumn("below", F.sum("n").over(group.orderBy("bin"))).withColumn("total", F.sum("n").over(group)))
+
+
+def _typical(sketch: DataFrame, by: list[str]) -> DataFrame:
+    """A sketch of ``TYPICAL`` documents for each group, at evenly spaced quantiles of it."""
+    def up_to(count: Column) -> Column:
+        return F.floor(TYPICAL * count / F.col("total") + 0.5)
+    n = up_to(F.col("below")) - up_to(F.col("below") - F.col("n"))
+    return _running(sketch, by).select(*by, "ratio", "bin", n.alias("n")).where("n > 0")
 
 
 def thresholds(sketch: DataFrame) -> DataFrame:
-    """(lang, source, one threshold per ratio): of the source, else the language, else the whole corpus."""
-    own = _limits(sketch, ["lang", "source"], "_own")
-    lang = _limits(sketch, ["lang"], "_lang").withColumnRenamed("lang", "_lang")
-    whole = _limits(sketch, [], "_all")
-    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")))
-    return joined.select("lang", "source", *[
-        F.when(F.col("size_own") >= MIN_GROUP, F.col(f"{name}_own"))
-        .when(F.col("size_lang") >= MIN_GROUP, F.col(f"{name}_lang"))
-        .otherwise(whole.select(f"{name}_all").scalar()).alias(f"max_{name}") for name in MARGINS])
+    """(lang, source, one threshold per ratio).
+
+    Each source's sketch is merged with typical documents of its language, and
+    each language's with those of the whole corpus. They decide where a source
+    has next to no documents of its own, and fade as it grows.
+    """
+    langs = sketch.select("lang").distinct().crossJoin(F.broadcast(_typical(sketch, [])))
+    of_lang = _typical(sketch.select("lang", "ratio", "bin", "n").unionByName(langs), ["lang"])
+    of_lang = bounded_broadcast(of_lang.withColumnRenamed("lang", "_lang"))
+    added = (sketch.select("lang", "source").distinct().join(of_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+             .drop("_lang"))
+    value = F.pow(F.lit(BIN_GROWTH), F.col("bin") + 0.5)
+    quartiles = (_running(sketch.unionByName(added), ["lang", "source"]).groupBy("lang", "source", "ratio").agg(
+        F.min(F.when(F.col("below") >= 0.25 * F.col("total"), value)).alias("low"),
+        F.min(F.when(F.col("below") >= 0.75 * F.col("total"), value)).alias("high")))
+    spread = SPREAD * (F.col("high") - F.col("low"))
+    return quartiles.groupBy("lang", "source").agg(*[
+        F.max(F.when(F.col("ratio") == name, F.col("high") + F.greatest(spread, F.lit(margin)))).alias(f"max_{name}")
+        for name, margin in MARGINS.items()])
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     give repeated results. An empty table gives an empty result.
     """
     measured = stored(measure(docs, ["doc_id", "lang", "source"]), "quality-counts")
-    return judge(measured, thresholds(sketches(measured)))
+    return judge(measured, thresholds(stored(sketches(measured), "quality-sketches")))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -320,6 +320,15 @@ def test_thresholds_follow_the_source(spark):
     assert not got.pop(999) and all(got.values())
 
 
+@pytest.mark.parametrize("size", [20, 99, 100])
+def test_small_sources_keep_their_own_style(spark, size):
+    rows = [(i, prose(i, 80) + (" #" * 30 if i < size else ""), "en", "symbols" if i < size else "plain") for i in range(1_500)]
+    rows += [(-1, prose(999, 80) + " #" * 30, "en", "single")]
+    got = {r.doc_id: r.kept for r in quality_rules.quality_report(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not got.pop(-1) and all(got.values())
+
+
 def test_packed_pieces_hold_every_id_once(spark, odd):
     tokenizer = default_tokenizer(queries.BYTE_TOKENIZER)
     library = whole_text_tokenizer(tokenizer)
