@@ -34,8 +34,7 @@ MIN_WORDS = 25
 # A unit ends after a line break, or after punctuation that white space follows.
 UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:]+(?![\s.!?,;:])[^\n.!?,;:]*)*(?:[.!?,;:]+[^\S\n]*\n?|\n|\Z)")
 
-LAST_ID = 2**63 - 1
-
+LAST_ID = 2**63 - 1  # the last rank of rows without a doc_id
 
 RUN_WORDS = 13
 NEAR_STARTS = 12
