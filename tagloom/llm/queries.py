@@ -1,8 +1,8 @@
 """Jobs over a folder of corpus tables: one function per operator, taking (spark, folder).
 
-Every job runs over the whole table ``documents`` and over whole texts. The
-tokenizer files come from the folder that the environment variable
-``TOKENIZER_DIR`` names.
+Every job runs over a whole table (``documents`` unless it says otherwise) and
+over whole texts. The tokenizer files come from the folder that the
+environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import (byte_bpe, lexicon_fingerprint, packing, personal_data, quality_model, quality_rules,
-                         repeated_passages, simhash, suffix_dedup, token_store)
+from tagloom.llm import (byte_bpe, exact_duplicates, lexicon_fingerprint, packing, personal_data, quality_model,
+                         quality_rules, repeated_passages, simhash, suffix_dedup, token_store, whitening)
 from tagloom.llm.packing import default_tokenizer
 from tagloom.session import scratch_path
 
@@ -98,3 +98,21 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier, and where those stood."""
     return repeated_passages.remove_repeats(documents(spark, folder)).select(
         F.col("row.doc_id").alias("doc_id"), "cleaned.text", "cleaned.removed", "cleaned.n_removed_chars")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each text, how many rows have the text, and a digest of it."""
+    return exact_duplicates.duplicate_groups(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of the table ``embeddings`` along the leading components of all different ones, a row for each."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(x).cast("double") for x in (model.explained if model else [])])
+    return (whitening.whiten(vectors, model)
+            .select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"),
+                    F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).cast("double").alias("explained"),
+                    F.lit(model.identity_error if model else None).cast("double").alias("identity_error")))
