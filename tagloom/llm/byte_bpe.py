@@ -25,8 +25,8 @@ from tagloom.llm.text import whole_text
 # Each match is encoded on its own: contractions, letters, digits, other signs, white space.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_CHARS = 8_000_000
-CACHED_WORDS = 1_000_000
+BATCH_CHARS = 1_000_000  # bounds the lists of words and the merge tables over them
+CACHED_WORDS = 400_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -40,7 +40,6 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.width = max(ranks.values()) + 1
         pairs = {ranks[t[:i]] * self.width + ranks[t[i:]]: rank for t, rank in ranks.items()
@@ -155,6 +154,13 @@ def _encoder(path: str, pattern: str) -> TextEncoder:
         return TextEncoder(read_ranks(lines), pattern)
 
 
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> dict[int, bytes]:
+    """The bytes of each id. Decoding needs nothing else of the encoder."""
+    with open(path, encoding="ascii") as lines:
+        return {rank: token for token, rank in read_ranks(lines).items()}
+
+
 def batches_of(texts: list[str], most_chars: int) -> Iterator[slice]:
     """Consecutive slices of at most ``most_chars`` characters, or of one longer text."""
     start = size = 0
@@ -171,7 +177,8 @@ def encode(docs: DataFrame, ranks: str, pattern: str = WORD) -> DataFrame:
     """(doc_id, ids): the ids of each whole text as little-endian 32-bit integers.
 
     ``ranks`` is the path of a rank file that every executor can read. Null
-    texts count as empty and have no ids. Repeated rows give repeated results.
+    texts count as empty and have no ids. Repeated rows give repeated results,
+    an empty table an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks, pattern)
@@ -184,11 +191,11 @@ def encode(docs: DataFrame, ranks: str, pattern: str = WORD) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, ids binary")
 
 
-def decode(ids: Column, ranks: str, pattern: str = WORD) -> Column:
-    """The bytes that a column of ids stands for."""
+def decode(ids: Column, ranks: str) -> Column:
+    """The bytes that a column of ids stands for, null for null."""
     @F.arrow_udf("binary")
     def of(column: pa.Array) -> pa.Array:
-        token = _encoder(ranks, pattern).replay.tokens
+        token = _tokens(ranks)
         return pa.array([None if x is None else b"".join(map(token.__getitem__, np.frombuffer(x, "<u4").tolist()))
                          for x in column.to_pylist()], pa.binary())
     return of(ids)
