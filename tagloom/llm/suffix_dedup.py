@@ -142,16 +142,19 @@ def _sorted_runs(group: list[tuple]) -> Iterator[tuple[int, list[int], bytes]]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated string starts among runs that come sorted by core; digests where a core has more blocks."""
+    """Repeated string starts among runs that come sorted by core and block; digests where a core has more blocks.
+
+    A suffix array ends where a core or block does, once it is large enough.
+    """
     names = ["doc_id", "text_hash", "start", "stop", "digest"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def found(rows: list[tuple]) -> pa.RecordBatch:
         out = []
-        for n, same, string in _sorted_runs([(r[0], r[4], r[5], r[6], r[7]) for r in rows]):
+        for n, same, string in _sorted_runs([(r[0], r[5], r[6], r[7], r[8]) for r in rows]):
             digest = None
             for number, offset in same:
-                core, split, doc_id, text_hash, start = rows[number][:5]
+                _, _, split, doc_id, text_hash, start = rows[number][:6]
                 if split:
                     digest = digest or xxhash.xxh3_128_digest(string)
                 if split or n > 1:
@@ -165,11 +168,11 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
     for batch in batches:
         for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
-            if size > ARRAY_SYMBOLS and row[0] != rows[-1][0]:
+            if size > ARRAY_SYMBOLS and row[:2] != rows[-1][:2]:
                 yield found(rows)
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[7]) - CORE + 2
+            size += len(row[8]) - CORE + 2
     if rows:
         yield found(rows)
 
@@ -193,10 +196,10 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         "core", "block", (F.col("blocks") > 1).alias("split"), "at.start", "at.anchor", "at.stop")).alias("runs"))
     data = (_join_ranges(texts, wanted, "runs", "inner")
             .select("doc_id", "text_hash", "data", F.explode("runs").alias("r"))
-            .select("r.core", "r.split", "doc_id", "text_hash", "r.start", "r.anchor", "r.stop",
+            .select("r.core", "r.block", "r.split", "doc_id", "text_hash", "r.start", "r.anchor", "r.stop",
                     F.substring("data", (F.col("r.start") + 1).cast("int"),
-                                (F.col("r.stop") - F.col("r.start") + LENGTH - 1).cast("int")).alias("bytes"), "r.block"))
-    edges = stored(data.repartition("core", "block").sortWithinPartitions("core", "block").drop("block")
+                                (F.col("r.stop") - F.col("r.start") + LENGTH - 1).cast("int")).alias("bytes")))
+    edges = stored(data.repartition("core", "block").sortWithinPartitions("core", "block")
                    .mapInArrow(_edges, "doc_id long, text_hash long, start long, stop long, digest binary"), "edges")
     across = edges.where("digest is not null")
     repeated = across.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
@@ -227,7 +230,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     Texts are taken as UTF-8 bytes, null as empty. A byte goes if a string of
     ``LENGTH`` bytes that also starts anywhere else covers it, in the same
     document or another; repeated rows are each other's copies. ``removed`` has
-    the maximal removed ranges, ``kept`` the remaining bytes.
+    the maximal removed ranges, ``kept`` the remaining bytes. An empty table
+    gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                         whole_text().cast("binary").alias("data"))
