@@ -152,7 +152,12 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the quality rules keep, with all their columns."""
-    limits = thresholds(stored(sketches(measure(docs, ["lang", "source"])), "quality-sketches"))
+    """The documents that the quality rules keep, with all their columns.
+
+    The rows are stored with their counts, so no text is measured twice. Null
+    and empty texts go, repeated rows stay or go together, and an empty table
+    gives an empty result.
+    """
     packed = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    return judge(measure(packed, ["row", "lang", "source"]), limits).where("kept").select("row.*")
+    measured = stored(measure(packed, ["row", "lang", "source"]), "quality-counts")
+    return judge(measured, thresholds(stored(sketches(measured), "quality-sketches"))).where("kept").select("row.*")

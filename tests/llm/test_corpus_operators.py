@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -108,9 +109,21 @@ def test_suffix_array_against_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("block_runs", [2, 2_000])
-def test_repeated_substrings_against_brute_force(spark, monkeypatch, block_runs):
+def test_many_runs_of_one_core_make_several_suffix_arrays(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "ARRAY_SYMBOLS", 1_000)
+    n, core = suffix_dedup.LENGTH, "c" * suffix_dedup.CORE
+    columns = {"core": [7] * 60, "block": sorted(i % 6 for i in range(60)), "split": [True] * 60, "doc_id": range(60),
+               "text_hash": [0] * 60, "start": [0] * 60, "anchor": [0] * 60, "stop": [1] * 60,
+               "bytes": [(core + f"{i:03d}" * n)[:n].encode() for i in range(60)]}
+    arrays = list(suffix_dedup._edges(iter([pa.RecordBatch.from_pydict({k: list(v) for k, v in columns.items()})])))
+    assert len(arrays) == 6
+    assert sorted(i for a in arrays for i in a.column(0).to_pylist()) == list(range(60))
+
+
+@pytest.mark.parametrize("block_runs, broadcast", [(2, 0), (2_000, 2_000_000)])
+def test_repeated_substrings_against_brute_force(spark, monkeypatch, block_runs, broadcast):
     monkeypatch.setattr(suffix_dedup, "BLOCK_RUNS", block_runs)
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_RANGES", broadcast)
     monkeypatch.setattr(suffix_dedup, "ARRAY_SYMBOLS", 3_000)
     rng = random.Random(5)
     base = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(2)]
