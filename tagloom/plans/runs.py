@@ -80,13 +80,13 @@ def store_given_tags(t: Tables, s: Settings, path: str, families: tuple[str, ...
 
 
 def run_family(t: Tables, s: Settings, family: str, store: TagStore,
-               run_ts: dt.datetime | None = None) -> int:
-    """Computes one family and replaces its prefixes in ``store``; returns the committed version.
+               run_ts: dt.datetime | None = None) -> None:
+    """Computes one family and replaces its prefixes in ``store``.
 
     Shared intermediates are written once to the shared folder and removed after the write.
     """
     with Reuse(keep=False) as reuse:
-        return store.replace(family_rows(t.scoped(reuse), s, family, run_ts))
+        store.replace(family_rows(t.scoped(reuse), s, family, run_ts))
 
 
 class FamilyRunError(RuntimeError):
@@ -96,16 +96,15 @@ class FamilyRunError(RuntimeError):
 
 
 def run_all_families(t: Tables, s: Settings, store: TagStore, run_ts: dt.datetime | None = None,
-                     families: tuple[str, ...] = SCHEDULED) -> dict[str, int]:
+                     families: tuple[str, ...] = SCHEDULED) -> None:
     """Runs every family for one as_of and run_ts. A failed family leaves its prefixes as they were;
     the others are still published, and the failures are raised together at the end."""
     run_ts = default_run_ts(s) if run_ts is None else run_ts
-    done, failed = {}, {}
+    failed = {}
     for fam in families:
         try:
-            done[fam] = run_family(t, s, fam, store, run_ts)
+            run_family(t, s, fam, store, run_ts)
         except Exception as e:  # every family is attempted; failures are reported together
             failed[fam] = e
     if failed:
         raise FamilyRunError(failed)
-    return done

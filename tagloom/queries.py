@@ -16,7 +16,6 @@ from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
 from tagloom.plans import (campaign, contact, conversion, households, identity, preorder, profile, propensity,
                            quality, refresh, runs, spend, tag_reports, value, web)
-from tagloom.schemas import TAG_ROWS
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
 from tagloom.sources import ingest
@@ -236,9 +235,9 @@ def spend_band(spark: SparkSession, base: str, settings: Settings = DEFAULT) ->
 
 
 def _family_run(spark: SparkSession, base: str, family: str, settings: Settings) -> DataFrame:
-    store = TagStore(spark, scratch_path(spark, "tag-store"))
+    store = TagStore.temporary(spark)
     runs.run_family(_t(spark, base), settings, family, store)
-    return store.read(TAG_ROWS)
+    return store.read()
 
 
 def profile_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -263,9 +262,9 @@ def campaign_tag_run(spark: SparkSession, base: str, settings: Settings = DEFAUL
 
 def all_families_run(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
     """Runs the four families into one new tag store and returns everything it holds."""
-    store = TagStore(spark, scratch_path(spark, "tag-store"))
+    store = TagStore.temporary(spark)
     runs.run_all_families(_t(spark, base), settings, store)
-    return store.read(TAG_ROWS)
+    return store.read()
 
 
 def lookup_miss_report(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -305,9 +304,9 @@ def campaign_incremental_refresh(spark: SparkSession, base: str, settings: Setti
     """Campaign tags of the people whose phone key got CRM rows after ``last_run_ts``, merged into a
     new tag store; returns the recomputed rows."""
     root = scratch_path(spark, "campaign-refresh")
-    store = TagStore(spark, f"{root}/store")
+    store = TagStore.temporary(spark)
     refresh.refresh_campaign_tags(_t(spark, base), settings, store, f"{root}/state", last_run_ts)
-    stored = store.read(TAG_ROWS).where(F.col("created_by") == refresh.JOB)
+    stored = store.read().where(F.col("created_by") == refresh.JOB)
     return stored.select("person_id", "tag_name", "tag_value").distinct()
 
 
