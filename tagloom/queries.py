@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
-from tagloom.plans import (campaign, contact, conversion, households, identity, preorder, profile, propensity,
-                           quality, refresh, runs, spend, tag_reports, value, web)
+from tagloom.plans import (campaign, contact, conversion, households, identity, last_contact, mileage, next_car,
+                           phone_match, preorder, profile, propensity, quality, refresh, runs, sessions, spend,
+                           tag_reports, value, web)
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
 from tagloom.sources import ingest
@@ -362,3 +363,28 @@ def tag_coverage_report(spark: SparkSession, base: str, settings: Settings = DEF
     """How many people carry each tag, with listed tags nobody got and given tags the catalogue lacks."""
     t = _t(spark, base)
     return tag_reports.tag_coverage(runs.store_given_tags(t, settings, scratch_path(spark, "tag-coverage")), t, settings)
+
+
+def order_last_contact(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The latest contact before each valid car order."""
+    return last_contact.order_last_contact(_t(spark, base), settings)
+
+
+def web_sessions(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Visits to the website, cut where a visitor paused for long."""
+    return sessions.web_sessions(_t(spark, base))
+
+
+def preorder_phone_match(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Hand-typed phones of the pre-order sheets and the known phones they stand for."""
+    return phone_match.preorder_phone_match(_t(spark, base))
+
+
+def time_to_next_car(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per model, the share of owners who have got another car after each month."""
+    return next_car.time_to_next_car(_t(spark, base), settings)
+
+
+def vehicle_mileage(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Distance each vehicle has really driven between its workshop visits."""
+    return mileage.vehicle_mileage(_t(spark, base), settings)
