@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tagloom.config import DEFAULT, EXAMPLE_AES_KEY_HEX, Settings
 from tagloom.functions import crypto
-from tagloom.plans import (campaign, contact, conversion, households, identity, last_contact, mileage, next_car,
-                           phone_match, preorder, profile, propensity, quality, refresh, runs, sessions, spend,
-                           tag_reports, value, web)
+from tagloom.plans import (attribution, audiences, campaign, contact, conversion, households, identity, last_contact,
+                           mileage, next_car, phone_match, preorder, profile, propensity, quality, refresh, runs,
+                           sessions, spend, tag_reports, value, web, workload)
 from tagloom.session import scratch_path
 from tagloom.sinks.tag_store import TagStore
 from tagloom.sources import ingest
@@ -388,3 +388,19 @@ def time_to_next_car(spark: SparkSession, base: str, settings: Settings = DEFAUL
 def vehicle_mileage(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
     """Distance each vehicle has really driven between its workshop visits."""
     return mileage.vehicle_mileage(_t(spark, base), settings)
+
+
+def campaign_attribution(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each campaign's share in car orders, by the orders that would be lost without it."""
+    return attribution.campaign_attribution(_t(spark, base), settings)
+
+
+def workshop_load_forecast(spark: SparkSession, base: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Expected workshop visits per site for the next 13 weeks, and a test on the past 13."""
+    return workload.workshop_load_forecast(_t(spark, base), settings)
+
+
+def tag_overlap(spark: SparkSession, base: str, settings: Settings = DEFAULT, min_share: float = 0.05) -> DataFrame:
+    """Estimated number of people who carry two tags at once, for every pair of common tags."""
+    t = _t(spark, base)
+    return audiences.tag_overlap(t, runs.store_given_tags(t, settings, scratch_path(spark, "tag-overlap")), min_share)
