@@ -106,23 +106,19 @@ def with_fingerprint(texts: DataFrame, text: str, name: str, bits: Column) -> Da
     return texts.withColumn("_bits", bits).withColumn(name, fingerprint(F.col(text), F.col("_bits"))).drop("_bits")
 
 
-RANGE_ROWS = 20_000  # documents that are put in order together
-
-
 def with_next_text(texts: DataFrame) -> DataFrame:
     """``texts`` (doc_id, text, fingerprint) with next_text and next_fingerprint of the next row by doc_id.
 
     The row after the last is the first. No step orders all rows in one place:
-    they are dealt into ranges of doc_id, and the row that opens a range also
-    goes to the range before. Null doc_ids come first, and rows with equal ids
-    follow the hash of their text.
+    they are dealt into ranges of doc_id, as many as a shuffle has partitions,
+    and the row that opens a range also goes to the range before. Null doc_ids
+    come first, and rows with equal ids follow the hash of their text.
     """
     key = F.coalesce("doc_id", F.lit(-(2**63)))
-    ranges = max(1, texts.count() // RANGE_ROWS)
-    shares = [i / ranges for i in range(ranges)]
-    # The first share is 0, so the first opening id is the smallest of all.
-    opening = texts.select(key.alias("key")).agg(F.sort_array(F.array_distinct(
-        F.percentile_approx("key", shares, F.lit(100 * ranges))))).scalar()
+    ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    opening = stored(texts.select(key.alias("key")).repartitionByRange(ranges, "key")
+                     .groupBy(F.spark_partition_id().alias("range")).agg(F.min("key").alias("key"))
+                     .agg(F.sort_array(F.collect_list("key")).alias("keys")), "opening-ids").scalar()
     halves = F.lit([1 << i for i in reversed(range(ranges.bit_length()))])
 
     def dealt(first: Column) -> Column:

@@ -234,8 +234,7 @@ def test_factorisation_machine_pairs_by_definition():
     assert model.score([slots])[0] == pytest.approx(1 / (1 + np.exp(-raw)), abs=1e-4)
 
 
-def test_fingerprints_follow_edits(spark, odd, monkeypatch):
-    monkeypatch.setattr(lexicon_fingerprint, "RANGE_ROWS", 25)
+def test_fingerprints_follow_edits(spark, odd):
     texts = [prose(i, 150, 300) for i in range(200)]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
     rows = lexicon_fingerprint.edit_report(docs).orderBy("doc_id").collect()
