@@ -14,6 +14,8 @@ All steps are built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Long texts are handled in pieces, as finding a place in a text takes longer the further on it is. A piece ends
+# where no value and no word can go on: after a space that follows a letter, or a sign that occurs in neither.
+PIECE = r"(?s).{1,4000}.*?(?:[^\p{L}\p{N}_.%+@()\x20-]|(?<=\p{L})\x20|\z)"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
 DISCLOSURE = 0.8     # share of a value's information that a term may not reach
@@ -66,56 +71,83 @@ def matches(text: Column, pattern: str | Column, order: int, kind: str) -> Colum
 SPANS = "array<struct<start: int, order: int, stop: int, kind: string, value: string>>"
 
 
-def personal_spans(text: Column) -> Column:
-    """All valid matches of the four kinds, by start and then kind."""
+def in_pieces(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """The arrays that ``use(piece, start)`` gives for the pieces of a text, joined."""
+    def of(pieces: Column) -> Column:
+        starts = F.aggregate(pieces, F.array(F.lit(0)), lambda done, piece: F.concat(
+            done, F.array(F.element_at(done, -1) + F.length(piece))))
+        return let(starts, lambda start: F.flatten(F.transform(pieces, lambda piece, i: use(piece, F.get(start, i)))))
+    return let(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), of)
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda x: F.struct((x["start"] + by).alias("start"), x["order"].alias("order"),
+                                                 (x["stop"] + by).alias("stop"), x["kind"].alias("kind"), x["value"].alias("value")))
+
+
+def _spans_of_piece(text: Column) -> Column:
     def of(order: int, kind: str) -> Column:
         return F.filter(matches(text, PATTERNS[kind], order, kind), lambda x: _valid(kind, x["value"]))
     return F.sort_array(F.concat(*[of(order, kind) for order, kind in enumerate(PATTERNS)]))
 
 
+def personal_spans(text: Column) -> Column:
+    """All valid matches of the four kinds, by start and then kind."""
+    return in_pieces(text, lambda piece, start: _moved(_spans_of_piece(piece), start))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _nearby_terms(text: Column, span: Column) -> Column:
+def _nearby_terms(text: Column, start: Column, stop: Column) -> Column:
     """The different terms close to a value; words cut by the edge of its surroundings don't count."""
-    before = F.regexp_replace(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                          F.least(span["start"], F.lit(CONTEXT_CHARS))), r"^\S+", "")
-    after = F.regexp_replace(F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS)), r"\S+$", "")
+    before = F.regexp_replace(F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1,
+                                          F.least(start, F.lit(CONTEXT_CHARS))), r"^\S+", "")
+    after = F.regexp_replace(F.substring(text, stop + 1, F.lit(CONTEXT_CHARS)), r"\S+$", "")
     return _terms(F.concat_ws(" ", before, after))
 
 
-def _meetings(terms: Column, near: Column) -> Column:
-    """(term, context, once) for one value in one document.
+def _places(text: Column) -> Column:
+    """(value, near) for every personal value of a text: its kind and text, and the terms close to it."""
+    def of(piece: Column, start: Column) -> Column:
+        ahead = F.least(start, F.lit(CONTEXT_CHARS))
+        around = F.substring(text, start - ahead + 1, F.length(piece) + 2 * CONTEXT_CHARS)
+        return let(around, lambda wide: F.transform(_spans_of_piece(piece), lambda x: F.struct(
+            F.concat_ws(":", x["kind"], x["value"]).alias("value"),
+            _nearby_terms(wide, x["start"] + ahead, x["stop"] + ahead).alias("near"))))
+    return in_pieces(text, of)
 
-    Every term of the document meets the value in its first surroundings, and
-    terms near its other places meet it there too. ``once`` adds up to 1 a term.
-    """
-    def met(of: Column, context: Column, once: int) -> Column:
-        return F.transform(of, lambda term: F.struct(term.alias("term"), context.alias("context"), F.lit(once).alias("once")))
-    others = F.flatten(F.transform(F.slice(near, 2, F.size(near)), lambda x: met(x, F.xxhash64(x), 0)))
-    return F.concat(let(F.xxhash64(near[0]), lambda context: met(terms, context, 1)), others)
+
+def _by_value(places: Column) -> Column:
+    """Places sorted by value, then as they stand in the text, with ``once``: 1 for the first of each value, else 0."""
+    ordered = F.sort_array(F.transform(places, lambda x, i: F.struct(x["value"].alias("value"), i.alias("at"), x["near"].alias("near"))))
+    return let(ordered, lambda every: F.transform(every, lambda x, i: F.struct(
+        x["value"].alias("value"), x["near"].alias("near"),
+        (~x["value"].eqNullSafe(F.get(every, i - 1)["value"])).cast("int").alias("once"))))
 
 
 def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """(doc_id, text_hash, terms): the terms of each document that give away a value it holds."""
+    """(doc_id, text_hash, terms): the terms of each document that give away a value it holds.
+
+    Every term of a document meets the value in its first surroundings there,
+    and terms near its other places meet it there too.
+    """
     total = docs.count()
-    spans = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-             .withColumn("spans", personal_spans(F.col("text"))).where(F.size("spans") > 0))
-    held = stored(spans.select("doc_id", "text_hash", _terms(F.col("text")).alias("terms"), F.transform("spans", lambda x: F.struct(
-        F.concat_ws(":", x["kind"], x["value"]).alias("value"), _nearby_terms(F.col("text"), x).alias("near"))).alias("places")),
-        "values-held")
-    values = held.withColumn("value", F.explode(F.array_distinct("places.value")))
-    near = F.transform(F.filter("places", lambda x: x["value"] == F.col("value")), lambda x: x["near"])
-    common = (values.select("value", F.posexplode(near).alias("at", "near"))
-              .groupBy("value").agg(F.count_if(F.col("at") == 0).alias("n_value"),
-                                    F.count_distinct(F.xxhash64("near")).alias("contexts"))
+    held = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
+                  .withColumn("places", _places(F.col("text"))).where(F.size("places") > 0)
+                  .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", _terms(F.col("text")).alias("terms"),
+                          _by_value(F.col("places")).alias("places")), "values-held")
+    places = held.select("row", F.inline("places"))
+    common = (places.groupBy("value").agg(F.sum("once").alias("n_value"), F.count_distinct(F.xxhash64("near")).alias("contexts"))
               .where(F.col("contexts") >= min_contexts).select("value", "n_value"))
     common = stored(common, "values-common")
+    found = places.join(bounded_broadcast(common), "value").withColumn("context", F.xxhash64("near"))
+    met = ["value", "n_value", "context", "once"]
+    meetings = (found.where("once = 1").join(held.select("row", "terms"), "row").select(*met, F.explode("terms").alias("term"))
+                .unionByName(found.where("once = 0").select(*met, F.explode("near").alias("term"))))
     # Meetings are counted before they are shuffled, by surroundings first, so copies send one row.
-    pairs = (values.join(bounded_broadcast(common), "value")
-             .select("value", "n_value", F.explode(_meetings(F.col("terms"), near)).alias("met"))
-             .groupBy("value", "n_value", "met.term", "met.context").agg(F.sum("met.once").alias("once"))
+    pairs = (meetings.groupBy("value", "n_value", "term", "context").agg(F.sum("once").alias("once"))
              .groupBy("value", "n_value", "term").agg(F.sum("once").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
              .where(F.col("contexts") >= min_contexts))
     pairs = stored(pairs, "terms-met")
@@ -125,7 +157,7 @@ def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts:
     shared = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
     own = F.log(F.lit(float(max(total, 1))) / F.col("n_value"))
     telling = pairs.join(in_documents, "term").where((own > 0) & (shared >= disclosure * own)).select("value", "term")
-    return (values.select("doc_id", "text_hash", "value").distinct().join(telling, "value")
+    return (held.select("doc_id", "text_hash", F.explode("places.value").alias("value")).distinct().join(telling, "value")
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
@@ -144,7 +176,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE,
     joined = packed.join(telling, (F.col("hash") == F.col("_hash"))
                          & F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?iu:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
-    terms = F.when(F.col("terms").isNotNull(), matches(whole_text(F.col("row.text")), pattern, len(PATTERNS), "term"))
+    terms = F.when(F.col("terms").isNotNull(), in_pieces(
+        whole_text(F.col("row.text")), lambda piece, start: _moved(matches(piece, pattern, len(PATTERNS), "term"), start)))
     return joined.select("row", "base", F.when(terms.isNull(), F.col("base"))
                          .otherwise(F.sort_array(F.concat("base", terms))).alias("spans"))
 
@@ -171,8 +204,16 @@ def _masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(let(spans, of))
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``_masked`` piece by piece; no span reaches from one into another."""
+    def of(piece: Column, start: Column) -> Column:
+        own = F.filter(spans, lambda x: (x["start"] >= start) & (x["start"] < start + F.length(piece)))
+        return F.array(_masked(piece, _moved(own, -start)))
+    return F.array_join(in_pieces(text, of), "")
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and telling terms masked in the text, all other columns as they were."""
     found = find_personal_data(docs)
-    text = F.when(F.size("spans") > 0, _masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    text = F.when(F.size("spans") > 0, masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     return with_new_text(found, text, docs)

@@ -234,6 +234,17 @@ def test_factorisation_machine_pairs_by_definition():
     assert model.score([slots])[0] == pytest.approx(1 / (1 + np.exp(-raw)), abs=1e-4)
 
 
+@pytest.mark.parametrize("between", [" "])
+def test_a_text_full_of_addresses(spark, between):
+    """Made-up addresses, far more than in any ordinary text."""
+    n = 30_000
+    docs = spark.createDataFrame([(1, between.join(f"user{i}@mail.example" for i in range(n)))], "doc_id long, text string")
+    row = personal_data.find_personal_data(docs).select(personal_data.count_kind(F.col("base"), "email").alias("n"),
+                                                        F.element_at("base", -1)["stop"].alias("stop"), F.length("row.text").alias("size")).first()
+    assert row.n == n and row.stop == row.size
+    assert personal_data.mask_personal_data(docs).first().text == between.join(["[email]"] * n)
+
+
 def test_fingerprints_follow_edits(spark, odd):
     texts = [prose(i, 150, 300) for i in range(200)]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
