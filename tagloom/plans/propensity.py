@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.config import Settings
+from tagloom.operators.reuse import Reuse
 from tagloom.plans import facts
 from tagloom.plans.identity import owners
 from tagloom.sources.tables import Tables
@@ -89,7 +90,8 @@ def purchase_propensity(t: Tables, s: Settings) -> DataFrame:
     people = (owners(t).join(ordered, "phone_key", "left")
               .select("person_id", "phone_key", F.coalesce("ordered", F.lit(False)).alias("ordered"),
                       (F.pmod(F.crc32("phone_key"), F.lit(HELD_OUT_OF)) == 0).alias("held_out")))
-    people = _with_vector(people, known_at(t, s, cutoff), "past")
+    # Counts, fit, test and result all start from here, so it is worked out once.
+    people = Reuse()(_with_vector(people, known_at(t, s, cutoff), "past"))
     training = people.where(~F.col("held_out")).select(F.col("ordered").cast("double").alias("label"), "past")
     n, k = training.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < k < n:
