@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.text import let, stored, whole_text, words
 
-SLOTS = 1 << 22            # words are counted by hash slot
+SLOTS = 1 << 24            # the lexicon is kept as one bit for each hash slot
 WORD_BITS = 64
 MOST_FREQUENT = 0.10       # share of documents; more common words are left out
 LEAST_FREQUENT = 0.00002   # with at least LEAST_DOCUMENTS; rarer words are left out
@@ -31,19 +31,30 @@ PARTS = 32                 # random lexicon parts that are hashed at each level
 WHOLE_LEVEL = 5            # the level with just these parts, 2 to its power
 
 
-def _slots(text: Column) -> Column:
-    return F.array_distinct(F.transform(words(F.lower(text)), lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)).cast("int")))
+def _hashes(text: Column) -> Column:
+    """The different words of a text, as 64-bit hashes."""
+    return F.array_distinct(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+
+
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
 def lexicon(texts: DataFrame, most: float = MOST_FREQUENT, least: float = LEAST_FREQUENT) -> DataFrame:
     """One row, ``bits``: which hash slots hold lexicon words, as 64-bit masks in slot order.
 
-    ``texts`` has a column ``text``. The result has the same size for every
-    corpus, half a megabyte.
+    ``texts`` has a column ``text``. Each word is counted on its own, however
+    large the vocabulary. The most frequent word of a slot decides for it, so
+    no very common word gets in beside a lexicon word. A document has a bounded
+    number of words, so only a bounded number of them can reach the least share
+    of documents: the slots don't fill up as the corpus grows. The result has
+    the same size for every corpus, two megabytes.
     """
     total = texts.count()
-    counts = texts.select(F.explode(_slots(F.col("text"))).alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
-    band = counts.where(F.col("n").between(max(LEAST_DOCUMENTS, least * total), max(LEAST_DOCUMENTS, most * total)))
+    counts = (texts.select(F.explode(_hashes(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= max(LEAST_DOCUMENTS, least * total)))
+    band = (counts.groupBy(_slot(F.col("word")).alias("slot")).agg(F.max("n").alias("n"))
+            .where(F.col("n") <= max(LEAST_DOCUMENTS, most * total)))
     masks = band.select(F.expr(f"slot div {WORD_BITS}").cast("long").alias("at"),
                         F.expr(f"shiftleft(1L, cast(slot % {WORD_BITS} as int))").alias("mask"))
     every = texts.sparkSession.range(SLOTS // WORD_BITS).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("mask"))
@@ -54,29 +65,30 @@ def lexicon(texts: DataFrame, most: float = MOST_FREQUENT, least: float = LEAST_
 def fingerprint(text: Column, bits: Column) -> Column:
     """The fingerprint of a text: ``level:hash,hash,...`` at two or three levels, joined by semicolons.
 
-    The hashes of the first level together cover all lexicon words of the text. A part without words of the document has an empty hash. A text without
+    The hashes of the first level together cover all lexicon words of the text.
+    A part without words of the document has an empty hash. A text without
     lexicon words has ``=`` and a hash of all its words. Equal texts have
     equal fingerprints.
     """
-    def level(slot: Column, number: Column) -> Column:
+    def level(word: Column, number: Column) -> Column:
         parts = F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
         def hashes(chosen: Column) -> Column:
             return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: let(
                 F.filter(chosen, lambda x: x["part"] == part), lambda own: F.when(F.size(own) > 0, F.substring(F.hex(
-                    F.xxhash64(F.array_join(F.transform(own, lambda x: x["slot"]), " "))), -8, 8)).otherwise(""))), ",")
-        placed = F.transform(slot, lambda s: F.struct(F.pmod(F.xxhash64(s, number), parts).alias("part"), s.alias("slot")))
+                    F.xxhash64(F.array_join(F.transform(own, lambda x: x["word"]), " "))), -8, 8)).otherwise(""))), ",")
+        placed = F.transform(word, lambda w: F.struct(F.pmod(F.xxhash64(w, number), parts).alias("part"), w.alias("word")))
         return F.concat_ws(":", number, let(F.filter(placed, lambda x: x["part"] < PARTS), hashes))
 
     def known(masks: Column) -> Column:
-        return F.filter(_slots(text), lambda slot: F.call_function(
-            "getbit", F.get(masks, F.shiftright(slot, 6)), slot.bitwiseAND(F.lit(63))) == 1)
+        return F.filter(_hashes(text), lambda word: F.call_function(
+            "getbit", F.get(masks, F.shiftright(_slot(word), 6)), _slot(word).bitwiseAND(F.lit(63))) == 1)
 
-    def of(slot: Column) -> Column:
-        number = F.floor(F.log2(F.size(slot).cast("double"))).cast("int")
-        return F.when(F.size(slot) == 0, F.concat(F.lit("="), F.hex(F.xxhash64(F.array_join(words(F.lower(text)), " "))))) \
+    def of(word: Column) -> Column:
+        number = F.floor(F.log2(F.size(word).cast("double"))).cast("int")
+        return F.when(F.size(word) == 0, F.concat(F.lit("="), F.hex(F.xxhash64(F.array_join(words(F.lower(text)), " "))))) \
             .otherwise(let(number, lambda k: F.concat_ws(
-                ";", F.when(k > WHOLE_LEVEL, level(slot, F.lit(WHOLE_LEVEL))), level(slot, k), level(slot, k + 1))))
+                ";", F.when(k > WHOLE_LEVEL, level(word, F.lit(WHOLE_LEVEL))), level(word, k), level(word, k + 1))))
     return let(F.sort_array(let(bits, known)), of)
 
 
@@ -154,7 +166,11 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
-    """How fingerprints follow an edit: each document against itself with a new last quarter, and against the next one."""
+    """How fingerprints follow an edit: each document against itself with a new last quarter, and against the next one.
+
+    Null texts count as empty. Repeated rows are each other's next document. A
+    single row follows itself, and an empty table gives an empty result.
+    """
     texts = docs.select("doc_id", whole_text().alias("text"))
     bits = stored(lexicon(texts), "lexicon").scalar()
     pairs = with_next_text(with_fingerprint(texts, "text", "fingerprint", bits)).withColumn(

@@ -128,7 +128,7 @@ def _by_value(places: Column) -> Column:
 
 
 def telling_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """(doc_id, text_hash, terms): the terms of each document that give away a value it holds.
+    """(doc_id, text_hash, terms): for each document the terms that give away a value it holds.
 
     Every term of a document meets the value in its first surroundings there,
     and terms near its other places meet it there too.
@@ -213,7 +213,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data and telling terms masked in the text, all other columns as they were."""
+    """``docs`` with personal data and telling terms masked in the text, all other columns as they were.
+
+    Null texts stay null, and an empty table gives an empty result.
+    """
     found = find_personal_data(docs)
     text = F.when(F.size("spans") > 0, masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     return with_new_text(found, text, docs)

@@ -118,7 +118,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
 
 
 def score(docs: DataFrame, model: FactorisationMachine, keep: list[str]) -> DataFrame:
-    """``keep`` and ``score``, from 0 to 1. Null and empty texts are scored by their statistics."""
+    """``keep`` and ``score``, from 0 to 1.
+
+    Null and empty texts are scored by their statistics. Repeated rows give
+    repeated results, an empty table an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

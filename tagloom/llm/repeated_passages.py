@@ -160,7 +160,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``cleaned`` has text, removed (original start and end of each removed
     stretch) and n_removed_chars. Null texts count as empty. Rows that repeat a
     doc_id count as one document and lose nothing to each other. Rows without a
-    doc_id rank last, and each different text among them is a document.
+    doc_id rank last, and each different text among them is a document. An
+    empty table gives an empty result.
     """
     @F.pandas_udf("text string, removed array<struct<start: int, stop: int>>, n_removed_chars long")
     def clean(texts: pd.Series, earlier: pd.Series) -> pd.DataFrame:

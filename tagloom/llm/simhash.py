@@ -197,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Null texts count as empty. Texts without words have fingerprint 0 and are
     linked like any other. A repeated row gives a repeated result. A null
-    doc_id is never a group's id unless all of the group are null.
+    doc_id is never a group's id unless all of the group are null. An empty
+    table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprint(whole_text(), shingle_words).alias("fp")), "simhash")
     rooted = _rooted(prints, F.col("doc_id"), max_bits)
@@ -213,6 +214,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     The one with the smallest doc_id stays, and among equal ids the one with
     the smallest text hash. Null ids rank last. Only the texts make documents
     duplicates: rows that share a doc_id, or have none, each count on their own.
+    Null texts count as empty, and an empty table gives an empty result.
     """
     prints = docs.select("doc_id", F.xxhash64("text").alias("hash"), fingerprint(whole_text(), shingle_words).alias("fp"))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "hash")

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.reuse import spark_fs_delete
 from tagloom.session import scratch_path
 
 # Words are runs of anything but the space and the control characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
 
+# Folders that ``stored`` has written for the step that is being built, if someone removes them afterwards.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("_on_the_way", default=None)
+
 
 def whole_text(col: str | Column = "text") -> Column:
     """The text, with null read as empty."""
@@ -36,9 +41,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if (written := _on_the_way.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_result(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``step`` as by ``stored``, without the tables that the step stored on its way there.
+
+    They go only once the result is written. If the step fails, they stay.
+    """
+    written: list[str] = []
+    outer = _on_the_way.set(written)
+    try:
+        result = step()
+    finally:
+        _on_the_way.reset(outer)
+    result = stored(result, name)
+    spark_fs_delete(written)
+    return result
+
+
 def with_new_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from the struct ``row`` of ``rows``, with a new text.
 

@@ -72,7 +72,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     Null texts count as empty and hold the end id alone. Rows that repeat a
     doc_id are all kept, ordered by the hash of their text. Null doc_ids come
-    first.
+    first. An empty table gives a store without documents.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
