@@ -2,15 +2,18 @@
 
 Each stage gets all that the one before kept, as a table in the cluster's
 shared folder, so a lost executor never costs more than the running stage.
+Tables that a stage needs only on its way are removed once its result is there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.llm import packing, personal_data, quality_rules, repeated_passages, simhash
 from tagloom.llm.queries import BYTE_END, BYTE_TOKENIZER, documents
-from tagloom.llm.text import stored
+from tagloom.llm.text import stored_result
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of a folder; returns the packed pieces."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_result(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
