@@ -76,7 +76,7 @@ def fingerprint(text: Column, bits: Column) -> Column:
         def hashes(chosen: Column) -> Column:
             return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: let(
                 F.filter(chosen, lambda x: x["part"] == part), lambda own: F.when(F.size(own) > 0, F.substring(F.hex(
-                    F.xxhash64(F.array_join(F.transform(own, lambda x: x["word"]), " "))), -8, 8)).otherwise(""))), ",")
+                    F.xxhash64(own)), -8, 8)).otherwise(""))), ",")
         placed = F.transform(word, lambda w: F.struct(F.pmod(F.xxhash64(w, number), parts).alias("part"), w.alias("word")))
         return F.concat_ws(":", number, let(F.filter(placed, lambda x: x["part"] < PARTS), hashes))
 

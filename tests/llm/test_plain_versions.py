@@ -61,9 +61,9 @@ def plain_fingerprint(text, lexicon):
         for word in known:
             part = chained((word, 8), (number, 4)) % (1 << number)
             if part < len(parts):
-                parts[part].append(str(word))
+                parts[part] += [(part, 8), (word, 8)]
         levels.append(f"{number}:" + ",".join(
-            f"{xxhash.xxh64_intdigest(' '.join(p).encode(), 42):016X}"[-8:] if p else "" for p in parts))
+            f"{chained(*p) % 2**32:08X}" if p else "" for p in parts))
     return ";".join(levels)
 
 
