@@ -7,8 +7,8 @@ logarithmic bins, so a quantile is right within a few percent, sketches merge
 by adding counts, and a run always gives the same thresholds. Documents far
 outside the usual range of their own language and source are rejected.
 
-All steps are built-in expressions. The documents are only joined to the
-small table of thresholds.
+All steps are built-in expressions. Counts meet the small table of thresholds,
+and texts only the digests of those that are rejected.
 """
 
 from __future__ import annotations
@@ -141,23 +141,32 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
             .drop("_lang", "_source", *[f"max_{name}" for name in MARGINS]))
 
 
+def verdicts(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of each document, lang and source among them, with its counts, base_failed and kept."""
+    measured = stored(measure(docs, keep), "quality-counts")
+    return judge(measured, thresholds(stored(sketches(measured), "quality-sketches")))
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, its structure counts, base_failed and kept.
 
     Null and empty texts have no words and fail the base rules. Repeated rows
     give repeated results. An empty table gives an empty result.
     """
-    measured = stored(measure(docs, ["doc_id", "lang", "source"]), "quality-counts")
-    return judge(measured, thresholds(stored(sketches(measured), "quality-sketches")))
+    return verdicts(docs, ["doc_id", "lang", "source"])
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with all their columns.
 
-    The rows are stored with their counts, so no text is measured twice. Null
-    and empty texts go, repeated rows stay or go together, and an empty table
-    gives an empty result.
+    Equal texts of one language and source share a verdict, so only the digests
+    of rejected texts are stored, once each, and no text is measured twice or
+    copied. Null and empty texts go, repeated rows stay or go together, and an
+    empty table gives an empty result.
     """
-    packed = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    measured = stored(measure(packed, ["row", "lang", "source"]), "quality-counts")
-    return judge(measured, thresholds(stored(sketches(measured), "quality-sketches"))).where("kept").select("row.*")
+    def digest(text: Column) -> Column:
+        return F.unhex(F.md5(whole_text(text)))
+    judged = verdicts(docs.select(digest(docs["text"]).alias("digest"), "text", "lang", "source"), ["digest", "lang", "source"])
+    rejected = stored(judged.where(~F.col("kept")).select("digest", "lang", "source").distinct(), "quality-rejected")
+    return docs.join(rejected, (digest(docs["text"]) == rejected["digest"]) & docs["lang"].eqNullSafe(rejected["lang"])
+                     & docs["source"].eqNullSafe(rejected["source"]), "left_anti")

@@ -159,6 +159,31 @@ def test_thresholds_follow_exact_quartiles(spark):
         assert abs(limits[f"max_{name}"] - want) <= 0.04 * (4 * high + 3 * low)
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_good_documents_are_those_with_a_good_verdict(spark, broadcast):
+    """Rows are kept or go by text, language and source together, with either kind of join."""
+    rng = random.Random(12)
+    texts = [sentences(rng, 300, rng.randint(30, 120)) for _ in range(150)] + [None, "", "# " * 200, "same words again " * 60]
+    rows = [(i, text, lang, source, i) for i, text in enumerate(texts) for lang, source in (("en", "a"), (None, "b"), ("b", None))]
+    # One source is full of signs, so the same text may be usual there and unusual elsewhere.
+    signs = [sentences(rng, 300, 60) + " #" * 30 for _ in range(40)]
+    rows += [(1_000 + i, text, "en", "signs", i) for i, text in enumerate(signs)] + [(2_000, signs[0], "en", "a", 0)]
+    rows += [rows[0], rows[0], (None, texts[0], "en", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, digest long").repartition(3)
+    report = quality_rules.quality_report(docs).where("kept").select("doc_id", "lang", "source").collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        good = quality_rules.keep_good(docs)
+        assert good.columns == docs.columns
+        kept = good.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert Counter((r.doc_id, r.lang, r.source) for r in kept) == Counter(tuple(r) for r in report)
+    found = {(r.doc_id, r.source) for r in kept}
+    assert (1_000, "signs") in found and (2_000, "a") not in found and 0 < len(kept) < len(rows)
+
+
 def test_repeated_passages_against_all_runs_of_words(spark):
     """What goes is repeated text, and of every long repeat all but a few words at its ends goes."""
     rng = random.Random(11)
