@@ -150,7 +150,8 @@ def links_between(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp"), blocks).cast("int")
-    dealt = (keyed.join(shared, "key").withColumn("own", own)
+    # Spark sizes the keys by the fingerprints' table, which has a small part of their rows, and would broadcast them.
+    dealt = (keyed.join(shared.hint("merge"), "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("key", "start", "fp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
