@@ -19,6 +19,7 @@ from tagloom.llm import (byte_bpe, lexicon_fingerprint, packing, personal_data,
 from tagloom.llm.packing import default_tokenizer
 from tagloom.llm.suffix_array import suffix_array
 from tagloom.llm.token_ids import word_encoder
+from tagloom.llm.text import stored
 from tagloom.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, hash string, kept string"
@@ -301,6 +302,13 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch, max_bits, b
     assert groups(found) == groups(near)
 
 
+def test_search_keys_are_not_broadcast(spark):
+    """A small table of fingerprints has thirty times as many keys, too many for one machine to hold."""
+    fps = stored(spark.range(100).select(F.xxhash64("id").alias("fp")), "fingerprints")
+    plan = simhash.links_between(fps)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 4, 6])
 def test_keys_of_different_starts_never_meet(spark, max_bits):
     prints = spark.range(30_000).select(F.xxhash64("id").alias("fp"))
