@@ -42,9 +42,8 @@ def default_run_ts(s: Settings) -> dt.datetime:
     return dt.datetime.combine(s.as_of + dt.timedelta(days=1), dt.time())
 
 
-def publish_rows(t: Tables, s: Settings, family: str, tags: DataFrame, run_ts: dt.datetime,
-                 job: str) -> DataFrame:
-    """Long tag rows of ``family`` with catalogue ids, web accounts and audit columns.
+def account_rows(t: Tables, s: Settings, family: str, tags: DataFrame) -> DataFrame:
+    """(person_id, tag_name, tag_value, tag_id, member_id): different tags with catalogue ids and web accounts.
 
     The tag rows are shuffled once, by person: that one partitioning serves both
     the de-duplication and the join to the person's web accounts. Rows are
@@ -56,11 +55,21 @@ def publish_rows(t: Tables, s: Settings, family: str, tags: DataFrame, run_ts: d
     cat = (t.tag_catalogue
            .where((F.col("brand") == s.brand) & (F.col("family") == family) & F.col("retired_at").isNull())
            .groupBy("tag_name").agg(F.min("tag_id").alias("tag_id")))
-    rows = tags.join(bounded_broadcast(cat), "tag_name", "left").join(person_accounts(t), "person_id")
+    return tags.join(bounded_broadcast(cat), "tag_name", "left").join(person_accounts(t), "person_id")
+
+
+def long_rows(rows: DataFrame, s: Settings, family: str, run_ts: dt.datetime, job: str) -> DataFrame:
+    """``account_rows`` in the long tag layout, with the name's parts and the audit columns."""
     rows = stamp(split_name(rows.withColumn("family", F.lit(family)), s.separator), run_ts, job)
     return rows.select(*[f.name for f in TAG_ROWS.fields])
 
 
+def publish_rows(t: Tables, s: Settings, family: str, tags: DataFrame, run_ts: dt.datetime,
+                 job: str) -> DataFrame:
+    """Long tag rows of ``family`` with catalogue ids, web accounts and audit columns."""
+    return long_rows(account_rows(t, s, family, tags), s, family, run_ts, job)
+
+
 def family_rows(t: Tables, s: Settings, family: str, run_ts: dt.datetime | None = None) -> DataFrame:
     run_ts = default_run_ts(s) if run_ts is None else run_ts
     return publish_rows(t, s, family, FAMILIES[family](t, s), run_ts, f"{family}_tag_run")
@@ -70,12 +79,15 @@ def store_given_tags(t: Tables, s: Settings, path: str, families: tuple[str, ...
     """Writes the tags that people get from ``families`` to the new folder ``path``, without publishing them.
 
     Returns (person_id, tag_name, tag_value, family). The families run one
-    after another, so each one's shared intermediates are removed before the next.
+    after another, so each one's shared intermediates are removed before the
+    next. Who holds which phone key is worked out once for all of them.
     """
-    for family in families:
-        with Reuse(keep=False) as reuse:
-            tags = clean(FAMILIES[family](t.scoped(reuse), s), s.unknown_values)
-            tags.select("person_id", "tag_name", "tag_value").write.parquet(f"{path}/family={family}")
+    with Reuse(keep=False) as common:
+        t = t.scoped(common)
+        for family in families:
+            with Reuse(keep=False) as reuse:
+                tags = clean(FAMILIES[family](t.scoped(reuse), s), s.unknown_values)
+                tags.select("person_id", "tag_name", "tag_value").write.parquet(f"{path}/family={family}")
     return t.spark.read.schema("person_id long, tag_name string, tag_value string, family string").parquet(path)
 
 
@@ -84,9 +96,13 @@ def run_family(t: Tables, s: Settings, family: str, store: TagStore,
     """Computes one family and replaces its prefixes in ``store``.
 
     Shared intermediates are written once to the shared folder and removed after the write.
+    Columns that follow from others are added after the store's shuffle, which so carries short rows.
     """
+    run_ts = default_run_ts(s) if run_ts is None else run_ts
     with Reuse(keep=False) as reuse:
-        store.replace(family_rows(t.scoped(reuse), s, family, run_ts))
+        t = t.scoped(reuse)
+        store.replace(account_rows(t, s, family, FAMILIES[family](t, s)),
+                      lambda rows: long_rows(rows, s, family, run_ts, f"{family}_tag_run"))
 
 
 class FamilyRunError(RuntimeError):
@@ -101,10 +117,12 @@ def run_all_families(t: Tables, s: Settings, store: TagStore, run_ts: dt.datetim
     the others are still published, and the failures are raised together at the end."""
     run_ts = default_run_ts(s) if run_ts is None else run_ts
     failed = {}
-    for fam in families:
-        try:
-            run_family(t, s, fam, store, run_ts)
-        except Exception as e:  # every family is attempted; failures are reported together
-            failed[fam] = e
+    with Reuse(keep=False) as common:
+        t = t.scoped(common)
+        for fam in families:
+            try:
+                run_family(t, s, fam, store, run_ts)
+            except Exception as e:  # every family is attempted; failures are reported together
+                failed[fam] = e
     if failed:
         raise FamilyRunError(failed)
