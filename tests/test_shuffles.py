@@ -17,6 +17,15 @@ def shuffle_keys(df):
     return [re.sub(r"#\d+L?|, \d+$", "", keys) for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
 
 
+def test_tags_of_a_phone_key_are_gathered_by_the_key_alone(spark):
+    t = tables(spark, people=[{"person_id": 1, "pii_token": "a"}], phones=[{"pii_token": "a", "phone_key": "K"}])
+    given = keyed.to_people(spark.createDataFrame([("K", "x", "1"), ("K", "x", "1"), ("K", "x", "2"), (None, "x", "3")],
+                                                  "phone_key string, tag_name string, tag_value string"), t)
+    assert "phone_key" in shuffle_keys(given)
+    assert not [keys for keys in shuffle_keys(given) if "tag_value" in keys]
+    assert sorted(map(tuple, given.collect())) == [(1, "x", "1"), (1, "x", "2")]
+
+
 def test_families_share_who_holds_which_key(spark):
     t = tables(spark, people=[{"person_id": 1, "pii_token": "a"}])
     with Reuse(keep=False) as common, Reuse(keep=False) as one, Reuse(keep=False) as other:
