@@ -29,19 +29,27 @@ def tag_coverage(tags: DataFrame, t: Tables, s: Settings) -> DataFrame:
     A tag is listed if the catalogue has an active row of the brand. The top
     value is the one most people carry, ties to the smaller in code-point
     order. ``share`` is the part of all people.
+
+    The tags are shuffled once, by person. Each then counts for its value and,
+    with ``any_value`` set, for its name.
     """
     name = ["family", "tag_name"]
-    per_value = tags.distinct().groupBy(*name, "tag_value").agg(F.count(F.lit(1)).alias("n"))
-    values = per_value.groupBy(*name).agg(
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.min(F.struct((-F.col("n")).alias("order"), "tag_value"))["tag_value"].alias("top_value"))
-    persons = tags.select(*name, "person_id").distinct().groupBy(*name).agg(F.count(F.lit(1)).alias("persons"))
+    counted = F.array(F.struct(F.lit(False).alias("any_value"), "tag_value"),
+                      F.struct(F.lit(True).alias("any_value"), F.lit(None).cast("string").alias("tag_value")))
+    carried = (tags.select("person_id", *name, "tag_value").repartition("person_id")
+               .select("person_id", *name, F.inline(counted)).distinct()
+               .groupBy(*name, "any_value", "tag_value").agg(F.count(F.lit(1)).alias("n")))
+    one_value = ~F.col("any_value")
+    values = carried.groupBy(*name).agg(
+        F.count_if(one_value).alias("distinct_values"),
+        F.min(F.when(one_value, F.struct((-F.col("n")).alias("order"), "tag_value")))["tag_value"].alias("top_value"),
+        F.max(F.when(F.col("any_value"), F.col("n"))).alias("persons"))
     listed = (t.tag_catalogue.where((F.col("brand") == s.brand) & F.col("retired_at").isNull())
               .select(*name, F.lit(True).alias("listed")).distinct())
     people = t.people.agg(F.count(F.lit(1))).scalar()
     none = F.lit(0).cast("long")
     found = F.coalesce("persons", none)
-    return (values.join(persons, name).join(listed, name, "full")
+    return (values.join(listed, name, "full")
             .select(*name, F.coalesce("listed", F.lit(False)).alias("listed"), found.alias("persons"),
                     F.coalesce("distinct_values", none).alias("distinct_values"), "top_value",
                     F.coalesce(F.try_divide(found, people), F.lit(0.0)).alias("share")))

@@ -39,3 +39,10 @@ def test_store_completes_short_rows_after_dealing_them_out(spark):
     store.replace(spark.createDataFrame([("abcdef1",)], "tag_id string"),
                   lambda rows: rows.selectExpr("tag_id", "concat(tag_id, tag_id) AS twice"))
     assert [tuple(r) for r in store.read().collect()] == [("abcdef1", "abcdef1abcdef1")]
+
+
+def test_coverage_shuffles_tag_rows_once(spark):
+    tags = spark.createDataFrame([(1, "f", "x", "1"), (1, "f", "x", "2"), (1, "f", "x", "2"), (2, "f", "x", "2")], TAGS)
+    report = tag_reports.tag_coverage(tags, tables(spark, people=[{"person_id": i} for i in range(4)]), DEFAULT)
+    assert [keys for keys in shuffle_keys(report) if "person_id" in keys] == ["person_id"]
+    assert [tuple(r) for r in report.collect()] == [("f", "x", False, 2, 2, "2", 0.5)]
