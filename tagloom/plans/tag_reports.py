@@ -12,11 +12,12 @@ from tagloom.sources.tables import Tables
 def tag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """(person_id, tag_name, tag_value, change): tags that only one side has, ``removed`` or ``added``.
 
-    Repeated rows count once. Both sides go through one grouping, so nothing is joined.
+    Repeated rows count once. Both sides go through one grouping, so nothing is
+    joined. A person's tags travel side by side, which packs them well.
     """
     tag = ("person_id", "tag_name", "tag_value")
     both = (before.select(*tag, F.lit(False).alias("is_new"))
-            .unionByName(after.select(*tag, F.lit(True).alias("is_new"))))
+            .unionByName(after.select(*tag, F.lit(True).alias("is_new")))).repartition("person_id")
     return (both.groupBy(*tag).agg(F.bool_and("is_new").alias("added"), F.bool_or("is_new").alias("kept"))
             .where(F.col("added") | ~F.col("kept"))
             .select(*tag, F.when(F.col("added"), "added").otherwise("removed").alias("change")))

@@ -41,6 +41,11 @@ def test_store_completes_short_rows_after_dealing_them_out(spark):
     assert [tuple(r) for r in store.read().collect()] == [("abcdef1", "abcdef1abcdef1")]
 
 
+def test_changes_are_found_person_by_person(spark):
+    tags = spark.createDataFrame([(1, "f", "x", "1")], TAGS)
+    assert shuffle_keys(tag_reports.tag_changes(tags, tags)) == ["person_id"]
+
+
 def test_coverage_shuffles_tag_rows_once(spark):
     tags = spark.createDataFrame([(1, "f", "x", "1"), (1, "f", "x", "2"), (1, "f", "x", "2"), (2, "f", "x", "2")], TAGS)
     report = tag_reports.tag_coverage(tags, tables(spark, people=[{"person_id": i} for i in range(4)]), DEFAULT)
