@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.joins import bounded_broadcast
 from tagloom.plans.identity import person_keys
+from tagloom.session import scratch_path
 from tagloom.sources.tables import Tables
 
 Tag = tuple[str, str]  # name and value
@@ -55,17 +56,21 @@ def tag_overlap(t: Tables, tags: DataFrame, min_share: float = 0.05) -> DataFram
 
     A tag is common if at least ``min_share`` of all people carry it. How many
     carry one is exact. How many carry both is estimated from sketches of their
-    ids: one pass over the tags serves all pairs, and no person is compared
-    with another. Six standard errors are 5 percent of the people who carry
-    either.
+    ids: one more pass over the tags serves all pairs, and no person is compared
+    with another. Only common tags get a sketch, and repeats don't change it.
+    Six standard errors are 5 percent of the people who carry either.
 
     There are at most (tags a person carries) / ``min_share`` common tags, so
     pairing them doesn't grow with the number of people.
     """
-    carriers = tags.select("person_id", "tag_name", "tag_value").distinct().groupBy("tag_name", "tag_value").agg(
-        F.count(F.lit(1)).alias("persons"), F.hll_sketch_agg("person_id", SKETCH_BITS).alias("sketch"))
+    tag = ["tag_name", "tag_value"]
     people = t.people.agg(F.count(F.lit(1))).first()[0]
-    common = carriers.where(F.col("persons") >= min_share * people)
+    counts = (tags.select("person_id", *tag).repartition("person_id").distinct().groupBy(*tag)
+              .agg(F.count(F.lit(1)).alias("persons")).where(F.col("persons") >= min_share * people))
+    path = scratch_path(t.spark, "common-tags")
+    counts.write.parquet(path)
+    common = (tags.join(bounded_broadcast(t.spark.read.schema(counts.schema).parquet(path)), tag).groupBy(*tag, "persons")
+              .agg(F.hll_sketch_agg("person_id", SKETCH_BITS).alias("sketch")))
 
     def side(x: str) -> DataFrame:
         return common.select(F.struct("tag_name", "tag_value").alias(x), F.col("persons").alias(f"persons_{x}"),

@@ -51,3 +51,10 @@ def test_coverage_shuffles_tag_rows_once(spark):
     report = tag_reports.tag_coverage(tags, tables(spark, people=[{"person_id": i} for i in range(4)]), DEFAULT)
     assert [keys for keys in shuffle_keys(report) if "person_id" in keys] == ["person_id"]
     assert [tuple(r) for r in report.collect()] == [("f", "x", False, 2, 2, "2", 0.5)]
+
+
+def test_overlap_sketches_only_common_tags(spark):
+    tags = spark.createDataFrame([(i, "f", "x", v) for i in range(40) for v in ("a", "b", str(i))], TAGS)
+    pairs = audiences.tag_overlap(tables(spark, people=[{"person_id": i} for i in range(40)]), tags)
+    assert not [keys for keys in shuffle_keys(pairs) if "person_id" in keys]
+    assert [tuple(r) for r in pairs.collect()] == [("x", "a", "x", "b", 40, 40, 40)]
