@@ -10,9 +10,10 @@ one machine. So hashing first narrows the search to places that can repeat:
    so only runs whose core occurs elsewhere matter.
 2. If all runs around a core have the same surroundings, all their strings
    repeat, and there's nothing to sort. This settles the inside of copies.
-3. What remains are the edges of repeats. Each different run is written as its
-   bytes with the core as one symbol, and a suffix array over many runs brings
-   equal strings together.
+3. What remains are the edges of repeats. Each different run is cut into slices
+   of up to ``STEP`` starts. Slices whose common bytes occur elsewhere are
+   written with these as one symbol, and a suffix array over many slices
+   brings equal strings together.
 
 A core that very many different runs share is dealt out in blocks; the strings
 of its blocks are then compared by digest.
@@ -35,6 +36,7 @@ from tagloom.llm.text import stored, whole_text
 LENGTH = 200
 REACH = 100
 CORE = LENGTH - REACH + 1
+STEP = 25                 # string starts that are sorted around the same common bytes
 GRAM = 16                 # bytes hashed at each position to choose anchors; a power of two
 BLOCK_RUNS = 2_000        # different runs of one core that one suffix array holds at least
 ARRAY_SYMBOLS = 200_000
@@ -42,6 +44,7 @@ BROADCAST_RANGES = 2_000_000
 SEGMENT = 1 << 19         # positions handled at once in very long texts
 
 DOCUMENT = ["doc_id", "text_hash"]
+EDGE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -107,38 +110,66 @@ def _join_ranges(texts: DataFrame, ranges: DataFrame, name: str, how: str) -> Da
                       F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), how)
 
 
-def _sorted_runs(group: list[tuple]) -> Iterator[tuple[int, list[int], bytes]]:
-    """(length of class, its string starts as run numbers and offsets, its bytes) by one suffix array.
+def _slices(rows: list[tuple]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(symbol, run, first, end, at): the slices of runs that can hold repeats, by offsets into the run's bytes.
 
-    ``group`` has (core, start, anchor, stop, bytes) per run.
+    A slice has the string starts from ``first`` to ``end``. All its strings
+    hold the ``LENGTH - STEP + 1`` bytes from ``at`` on, and ``symbol``
+    stands for these. Slices are cut by distance to the anchor, so equal
+    strings lie in slices with equal common bytes. A slice whose common bytes
+    occur only once is left out, unless its core has more blocks.
     """
-    cores = {core: 258 + i for i, core in enumerate(dict.fromkeys(run[0] for run in group))}
-    symbols: list[int] = []
-    owner: list[int] = []
-    for number, (core, start, anchor, stop, data) in enumerate(group):
-        left = anchor - start
-        symbols += [b + 2 for b in data[:left]]
-        symbols.append(cores[core])
-        symbols += [b + 2 for b in data[left + CORE:]]
-        symbols.append(1)
-        owner += [number] * (stop - start) + [-1] * (len(symbols) - len(owner) - (stop - start))
-    symbols.append(0)
-    first = [0]
-    for core, start, anchor, stop, data in group:
-        first.append(first[-1] + len(data) - CORE + 2)
-    last, same = b"", []
-    for at in suffix_array(symbols):
-        if at < len(owner) and owner[at] >= 0:
-            number = owner[at]
-            offset = at - first[number]
-            string = group[number][4][offset:offset + LENGTH]
-            if string != last:
-                if same:
-                    yield len(same), same, last
-                last, same = string, []
-            same.append((number, offset))
-    if same:
-        yield len(same), same, last
+    common: dict[bytes, list[tuple[int, int, int, int]]] = {}
+    for number, (_, _, _, _, _, start, anchor, stop, data) in enumerate(rows):
+        first, n = 0, stop - start
+        while first < n:
+            at = (anchor - start - first) % STEP + first  # the last start that a whole slice would have
+            end = min(at + 1, n)
+            common.setdefault(data[at:at + LENGTH - STEP + 1], []).append((number, first, end, at))
+            first = end
+    return ((symbol, *place) for symbol, places in enumerate(common.values(), 256)
+            if len(places) > 1 or rows[places[0][0]][2] for place in places)
+
+
+def _repeats(rows: list[tuple]) -> pa.RecordBatch:
+    """Ranges of repeated string starts by one suffix array, and a digest for each start if its core has more blocks."""
+    text: list[int] = []
+    places, begins, sizes = [], [], []
+    for symbol, number, first, end, at in _slices(rows):
+        data = rows[number][8]
+        places.append((number, first))
+        begins.append(len(text))
+        sizes.append(end - first)
+        text += data[first:at]
+        text.append(symbol)
+        text += data[at + LENGTH - STEP + 1:end + LENGTH - 1]
+        text.append(-1)
+    out = []
+    if text:
+        begin = np.array(begins)
+        change = np.zeros(len(text) + 1, np.int8)
+        change[begin], change[begin + sizes] = 1, -1
+        is_start = np.cumsum(change, dtype=np.int8) > 0
+        order = np.array(suffix_array([*text, -2]))
+        order = order[is_start[order]]
+        # A string is STEP symbols long, with its common bytes as one of them.
+        strings = np.lib.stride_tricks.sliding_window_view(np.array(text, np.int32), STEP)[order]
+        equal = np.concatenate(([False], (strings[1:] == strings[:-1]).all(axis=1), [False]))
+        found = np.sort(order[equal[1:] | equal[:-1]])
+        cuts = np.flatnonzero(np.diff(found) != 1) + 1
+        if len(found):
+            low, high = found[np.concatenate(([0], cuts))], found[np.concatenate((cuts - 1, [-1]))]
+            piece = np.searchsorted(begin, low, "right") - 1
+            for i, skip, n in zip(piece.tolist(), (low - begin[piece]).tolist(), (high - low + 1).tolist()):
+                number, first = places[i]
+                _, _, _, doc_id, text_hash, start = rows[number][:6]
+                out.append((doc_id, text_hash, start + first + skip, start + first + skip + n, None))
+    for _, _, split, doc_id, text_hash, start, _, stop, data in rows:
+        if split:
+            out += [(doc_id, text_hash, start + i, start + i + 1, xxhash.xxh3_128_digest(data[i:i + LENGTH]))
+                    for i in range(stop - start)]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, EDGE_TYPES)],
+                                      ["doc_id", "text_hash", "start", "stop", "digest"])
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,35 +177,17 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A suffix array ends where a core or block does, once it is large enough.
     """
-    names = ["doc_id", "text_hash", "start", "stop", "digest"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-
-    def found(rows: list[tuple]) -> pa.RecordBatch:
-        out = []
-        for n, same, string in _sorted_runs([(r[0], r[5], r[6], r[7], r[8]) for r in rows]):
-            digest = None
-            for number, offset in same:
-                _, _, split, doc_id, text_hash, start = rows[number][:6]
-                if split:
-                    digest = digest or xxhash.xxh3_128_digest(string)
-                if split or n > 1:
-                    out.append((doc_id, text_hash, start + offset, start + offset + 1, digest if n == 1 else None))
-                    if split and n > 1:
-                        out.append((doc_id, text_hash, start + offset, start + offset + 1, digest))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out
-                                          else [pa.array([], t) for t in types], names)
-
     rows: list[tuple] = []
     size = 0
     for batch in batches:
         for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
             if size > ARRAY_SYMBOLS and row[:2] != rows[-1][:2]:
-                yield found(rows)
+                yield _repeats(rows)
                 rows, size = [], 0
             rows.append(row)
             size += len(row[8]) - CORE + 2
     if rows:
-        yield found(rows)
+        yield _repeats(rows)
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:

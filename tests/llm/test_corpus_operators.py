@@ -121,6 +121,24 @@ def test_many_runs_of_one_core_make_several_suffix_arrays(monkeypatch):
     assert sorted(i for a in arrays for i in a.column(0).to_pylist()) == list(range(60))
 
 
+def test_only_slices_that_can_repeat_are_sorted(monkeypatch):
+    """Three runs share their core; a 200-byte string occurs in two of them, and they differ soon after it."""
+    sorted_symbols = []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sorted_symbols.append(len(text)) or suffix_array(text))
+    rng = random.Random(7)
+    core = bytes(rng.choices(b"abcdefgh", k=suffix_dedup.CORE))
+    left, right = (bytes(rng.choices(b"abcdefgh", k=99)) for _ in range(2))
+    data = [left + core + right, b"x" * 59 + left[59:] + core + right[:60] + b"x" * 39, b"y" * 99 + core + b"y" * 99]
+    columns = {"core": [7] * 3, "block": [0] * 3, "split": [False] * 3, "doc_id": range(3), "text_hash": [0] * 3,
+               "start": [10] * 3, "anchor": [109] * 3, "stop": [110] * 3, "bytes": data}
+    edges, = suffix_dedup._edges(iter([pa.RecordBatch.from_pydict({k: list(v) for k, v in columns.items()})]))
+    found = {(r["doc_id"], i) for r in edges.to_pylist() for i in range(r["start"], r["stop"])}
+    n = suffix_dedup.LENGTH
+    count = Counter(d[i:i + n] for d in data for i in range(100))
+    assert found == {(doc, 10 + i) for doc, d in enumerate(data) for i in range(100) if count[d[i:i + n]] > 1} != set()
+    assert sum(sorted_symbols) < 250  # all runs together have 600
+
+
 @pytest.mark.parametrize("block_runs, broadcast", [(2, 0), (2_000, 2_000_000)])
 def test_repeated_substrings_against_brute_force(spark, monkeypatch, block_runs, broadcast):
     monkeypatch.setattr(suffix_dedup, "BLOCK_RUNS", block_runs)
